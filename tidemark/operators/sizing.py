@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A broadcast copies one side of a join to every executor, so it is only safe
+for data with a proven bound.  ``broadcast_if_small`` proves the bound by
+counting at most ``max_rows + 1`` rows; beyond it the frame is returned
+unchanged and Spark plans a shuffle join (AQE may still broadcast it when its
+runtime size is under ``spark.sql.autoBroadcastJoinThreshold``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is broadcast without further thought.
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
