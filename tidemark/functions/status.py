@@ -45,3 +45,16 @@ def is_backward(from_status: Column, to_status: Column, order=STATUS_ORDER,
     leaves_terminal = from_status.isin(*terminal)
     lower = status_rank(to_status, order) < status_rank(from_status, order)
     return F.coalesce(differs & (leaves_terminal | lower), F.lit(False))
+
+
+def direction_of(from_status: str | None, to_status: str | None, order=STATUS_ORDER,
+                 terminal=TERMINAL_STATUSES) -> str:
+    """The same rule as :func:`change_direction`, for one pair of Python values."""
+    known = set(order) | set(terminal)
+    if from_status not in known or to_status not in known:
+        return "unknown"
+    if from_status in terminal:
+        return "backward"
+    if to_status in order and order.index(to_status) < order.index(from_status):
+        return "backward"
+    return "forward"

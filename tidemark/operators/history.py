@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import encode_row
+
 
 def ntz_literal(value: dt.datetime) -> Column:
     """A timestamp_ntz literal that Catalyst can push into a scan.
@@ -73,12 +75,23 @@ def extract_incremental(source: DataFrame, loaded: DataFrame | None, cursor: str
     return later.unionByName(unseen)
 
 
-def with_load_columns(df: DataFrame, load_id: str, load_time: dt.datetime) -> DataFrame:
-    return (df.withColumn("_load_id", F.lit(load_id))
-              .withColumn("_load_time", ntz_literal(load_time)))
+def with_load_columns(df: DataFrame, load_id: str, load_time: dt.datetime,
+                      row_id: bool = False) -> DataFrame:
+    """Add ``_load_id`` and ``_load_time``; with ``row_id`` also a ``_row_id``.
+
+    The row id is 20 hex characters of a hash of the load id and the row's
+    null-safe encoding, so writing the same load again yields the same ids.
+    """
+    out = (df.withColumn("_load_id", F.lit(load_id))
+             .withColumn("_load_time", ntz_literal(load_time)))
+    if row_id:
+        out = out.withColumn("_row_id", F.substring(
+            F.sha2(F.concat_ws("#", F.lit(load_id), encode_row(df.columns)), 256), 1, 20))
+    return out
 
 
-def append_bronze(df: DataFrame, target: str, load_id: str, load_time: dt.datetime) -> None:
+def append_bronze(df: DataFrame, target: str, load_id: str, load_time: dt.datetime,
+                  row_id: bool = False) -> None:
     """Append one load to a history folder, idempotently.
 
     The history is partitioned by ``_load_id`` and written with dynamic
@@ -86,7 +99,7 @@ def append_bronze(df: DataFrame, target: str, load_id: str, load_time: dt.dateti
     partition instead of adding its rows twice, and leaves every other load
     untouched.
     """
-    (with_load_columns(df, load_id, load_time)
+    (with_load_columns(df, load_id, load_time, row_id)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_load_id")

@@ -30,21 +30,22 @@ def item_value_per_order(items: DataFrame, key: str = "order_id") -> DataFrame:
                       .alias("items_total")))
 
 
-def split_payments(df: DataFrame, amount: str, parts: str, exact: bool = False,
-                   part_name: str = "part", out: str = "amount") -> DataFrame:
-    """Split an amount into ``parts`` rows numbered from 1, each ``round(amount / parts, 2)``.
+def split_payments(df: DataFrame, amount: str, parts: str, part_name: str = "part") -> DataFrame:
+    """Split an amount into ``parts`` rows numbered from 1.
 
-    Rounding is half away from zero on exact cents.  With ``exact`` the last
-    part takes the remainder, so the parts sum to the amount; without it the
-    parts can miss the total by cents (10.05 in two is 5.03 and 5.03).
+    ``amount`` of each part is ``round(total / parts, 2)``, half away from zero
+    on exact cents, so the parts can miss the total by cents (10.05 in two
+    is 5.03 and 5.03).  ``amount_exact`` gives the last part the remainder
+    instead, so those parts sum to the total exactly (5.03 and 5.02).
     """
     total_cents = (F.col(amount) * 100).cast("bigint")
     each = split_amount_cents(total_cents, F.col(parts))
     exploded = df.withColumn(part_name, F.explode(F.sequence(F.lit(1), F.col(parts).cast("int"))))
     plain = (each / F.lit(100)).cast("decimal(12,2)")
     last = ((total_cents - each * (F.col(parts) - 1)) / F.lit(100)).cast("decimal(12,2)")
-    value = F.when(F.col(part_name) == F.col(parts), last).otherwise(plain) if exact else plain
-    return exploded.withColumn(out, value)
+    return (exploded.withColumn("amount_exact",
+                                F.when(F.col(part_name) == F.col(parts), last).otherwise(plain))
+                    .withColumn("amount", plain))
 
 
 def sample_rows(df: DataFrame, keys, k: int = 5, where=None, seed: int = 0) -> DataFrame:

@@ -48,7 +48,8 @@ def number_children(df: DataFrame, parent_keys, order_by, name: str) -> DataFram
     """
     parent_keys = list(parent_keys)
     numbered = add_positions(df, [*parent_keys, *order_by], "_pos")
-    first = numbered.groupBy(*parent_keys).agg(F.min("_pos").alias("_first"))
-    joined = numbered.join(first, [numbered[k].eqNullSafe(first[k]) for k in parent_keys])
-    return joined.select(*[numbered[c] for c in df.columns],
-                         (F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))
+    renamed = {k: f"_parent{i}" for i, k in enumerate(parent_keys)}
+    first = (numbered.groupBy(*parent_keys).agg(F.min("_pos").alias("_first"))
+                     .select(*[F.col(k).alias(v) for k, v in renamed.items()], "_first"))
+    joined = numbered.join(first, [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()])
+    return joined.select(*df.columns, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))
