@@ -96,13 +96,14 @@ def review_coverage(orders: DataFrame, reviews: DataFrame, by: str = "order_stat
                   .withColumn("coverage", (F.col("reviewed_orders") / F.col("orders")).cast("double")))
 
 
-# Default lifecycle rules: (name, allowed lag from, to) between two order milestones.
+# Default lifecycle rules: (name, from milestone, to milestone, unit, least lag, most lag).
 ORDER_LAG_RULES = (
-    ("approval_lag", "order_purchase_timestamp", "order_approved_at", minutes(5), minutes(120)),
-    ("estimate_lag", "order_purchase_timestamp", "order_estimated_delivery_date", days(10), days(30)),
-    ("carrier_lag", "order_approved_at", "order_delivered_carrier_date", days(1), days(5)),
-    ("delivery_lag", "order_delivered_carrier_date", "order_delivered_customer_date", days(1), days(7)),
+    ("approval_lag", "order_purchase_timestamp", "order_approved_at", "minutes", 5, 120),
+    ("estimate_lag", "order_purchase_timestamp", "order_estimated_delivery_date", "days", 10, 30),
+    ("carrier_lag", "order_approved_at", "order_delivered_carrier_date", "days", 1, 5),
+    ("delivery_lag", "order_delivered_carrier_date", "order_delivered_customer_date", "days", 1, 7),
 )
+_UNITS = {"minutes": minutes, "days": days}
 CARRIER_STATUSES = ("shipped", "delivered")
 DELIVERY_STATUSES = ("delivered",)
 
@@ -128,8 +129,8 @@ def check_lifecycle(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
                        "order_estimated_delivery_date")
                .join(item_span, "order_id", "left").join(review_span, "order_id", "left"))
     broken = []
-    for name, start, end, low, high in ORDER_LAG_RULES:
-        ok = lag_within(F.col(start), F.col(end), low, high)
+    for name, start, end, unit, low, high in ORDER_LAG_RULES:
+        ok = lag_within(F.col(start), F.col(end), _UNITS[unit](low), _UNITS[unit](high))
         broken.append(F.when(ok == F.lit(False), F.lit(name)))
     handover = F.col("order_delivered_carrier_date").isNotNull()
     delivered = F.col("order_delivered_customer_date").isNotNull()

@@ -236,11 +236,11 @@ WITH p AS (SELECT geolocation_zip_code_prefix AS z, geolocation_lat AS lat, geol
                   count(*) AS n FROM geolocation GROUP BY ALL),
 c AS (SELECT z, CAST(sum(n) AS BIGINT) AS rows, count(*) AS points, avg(lat) AS lat, avg(lng) AS lng
       FROM p GROUP BY z),
+n AS (SELECT geolocation_zip_code_prefix AS z, geolocation_state AS state, count(*) AS k
+      FROM geolocation GROUP BY 1, 2),
 s AS (SELECT z, state FROM (
-        SELECT geolocation_zip_code_prefix AS z, geolocation_state AS state,
-               row_number() OVER (PARTITION BY geolocation_zip_code_prefix
-                                  ORDER BY count(*) DESC, geolocation_state) AS rn
-        FROM geolocation GROUP BY ALL) WHERE rn = 1)
+        SELECT z, state, row_number() OVER (PARTITION BY z ORDER BY k DESC, state) AS rn FROM n)
+      WHERE rn = 1)
 SELECT c.z AS geolocation_zip_code_prefix, rows, points, lat, lng, s.state
 FROM c LEFT JOIN s USING (z)
 """

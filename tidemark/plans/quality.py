@@ -17,10 +17,22 @@ from tidemark.specs import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, SOURCE_TA
 
 # Declared row rules: a review score from 1 to 5, and card installments from 1
 # to 12 while any other payment type takes exactly one.
-REVIEW_RULES = {"review_score_range": F.col("review_score").between(1, 5)}
-PAYMENT_RULES = {"installments_by_type": F.when(
-    F.col("payment_type") == "credit_card", F.col("payment_installments").between(1, 12))
-    .otherwise(F.col("payment_installments") == 1)}
+SCORE_RANGE = (1, 5)
+CARD_TYPE = "credit_card"
+CARD_INSTALLMENTS = (1, 12)
+
+
+def review_rules() -> dict:
+    return {"review_score_range": F.col("review_score").between(*SCORE_RANGE)}
+
+
+def payment_rules() -> dict:
+    """A rule whose input is NULL passes, including a NULL payment type."""
+    rule = (F.when(F.col("payment_type").isNull(), F.lit(None))
+             .when(F.col("payment_type") == CARD_TYPE,
+                   F.col("payment_installments").between(*CARD_INSTALLMENTS))
+             .otherwise(F.col("payment_installments") == 1))
+    return {"installments_by_type": rule}
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +45,10 @@ def rule_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking the review score range or the installments-by-type rule; NULL passes."""
     reviews = read_table(spark, data_dir, "order_reviews")
     payments = read_table(spark, data_dir, "order_payments")
-    # A rule whose input is NULL passes, including a NULL payment type.
-    payment_rules = {k: F.when(F.col("payment_type").isNull(), F.lit(None)).otherwise(v)
-                     for k, v in PAYMENT_RULES.items()}
     return union_all([
-        cons.check_predicate(reviews, REVIEW_RULES, "order_reviews", ORDER_REVIEWS.key,
+        cons.check_predicate(reviews, review_rules(), "order_reviews", ORDER_REVIEWS.key,
                              {"review_score_range": F.col("review_score")}),
-        cons.check_predicate(payments, payment_rules, "order_payments", ORDER_PAYMENTS.key,
+        cons.check_predicate(payments, payment_rules(), "order_payments", ORDER_PAYMENTS.key,
                              {"installments_by_type": F.col("payment_installments")}),
     ])
 
@@ -186,7 +195,7 @@ t AS (
       CASE WHEN i.product_id IS NOT NULL AND i.product_id NOT IN (SELECT product_id FROM products) THEN 'orphan_product' END,
       CASE WHEN i.seller_id IS NOT NULL AND i.seller_id NOT IN (SELECT seller_id FROM sellers) THEN 'orphan_seller' END,
       CASE WHEN c.n > 1 OR i.order_id IS NULL OR i.order_item_id IS NULL THEN 'primary_key' END
-    ], x -> x IS NOT NULL) AS r
+    ], lambda x: x IS NOT NULL) AS r
   FROM order_items i LEFT JOIN c
     ON i.order_id IS NOT DISTINCT FROM c.order_id AND i.order_item_id IS NOT DISTINCT FROM c.order_item_id)
 SELECT order_id, order_item_id, CASE WHEN len(r) = 0 THEN 'valid' ELSE 'quarantined' END AS verdict,
