@@ -33,15 +33,29 @@ def profile_key(df: DataFrame, columns, candidate: str) -> DataFrame:
              F.coalesce("max_copies", F.lit(0)).alias("max_copies"))
 
 
-def approx_profile_key(df: DataFrame, columns, candidate: str, rsd: float = 0.005) -> DataFrame:
+# HLL sketch size: 2^16 registers give a relative standard error near 0.4%.
+DEFAULT_LG_K = 16
+
+
+def approx_distinct(column, lg_k: int = DEFAULT_LG_K):
+    """Approximate number of distinct non-NULL values from a mergeable HLL sketch.
+
+    Each partition builds a fixed-size sketch (a few tens of KB) and only the
+    sketches are shuffled and merged, so the cost does not grow with the
+    number of distinct values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_profile_key(df: DataFrame, columns, candidate: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Candidate key test for very large tables: exact rows, approximate distinct values.
 
-    One pass, no shuffle of rows: HyperLogLog++ sketches are merged instead.
-    The value combination is encoded injectively (NULL distinct from any
-    text), because hashing a struct would skip NULL fields.
+    One pass, no shuffle of rows: HLL sketches are merged instead.  The value
+    combination is encoded injectively (NULL distinct from any text), because
+    hashing a struct would skip NULL fields.
     """
     return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.approx_count_distinct(encode_row(columns), rsd).alias("distinct_values")
+                  approx_distinct(encode_row(columns), lg_k).alias("distinct_values")
                   ).select(F.lit(candidate).alias("candidate"), "rows", "distinct_values",
                            (F.col("rows") - F.col("distinct_values")).alias("surplus_rows"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import encode_row
 from tidemark.operators import profile as prof
 from tidemark.sources.tables import read_table
 from tidemark.specs import SOURCE_TABLES
@@ -169,8 +168,8 @@ def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataF
     customers = read_table(spark, data_dir, "customers").filter(F.col("customer_state").isNotNull())
     return customers.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(encode_row(["customer_unique_id"]), 0.01).alias("persons"),
-        F.approx_count_distinct(encode_row(["customer_id"]), 0.01).alias("customer_ids"))
+        prof.approx_distinct(F.col("customer_unique_id")).alias("persons"),
+        prof.approx_distinct(F.col("customer_id")).alias("customer_ids"))
 
 
 STATUS_DISTRIBUTION_SQL = """

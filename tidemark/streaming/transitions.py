@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.status import direction_of
+from tidemark.session import ship_package
 from tidemark.sources.catalog import Catalog
 from tidemark.specs import ORDER_COLUMNS
 
@@ -80,6 +81,7 @@ def _order_transitions(key, batches, state):
 def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str):
     """Maintain the status transitions of every order from a stream of history rows."""
     spark = history_stream.sparkSession
+    ship_package(spark)
     catalog = Catalog(spark, target)
     emitted = (history_stream.select(*ORDER_COLUMNS, "_load_time")
                .groupBy("order_id")
@@ -129,6 +131,7 @@ def start_backdated_stream(history_stream: DataFrame, events_path: str, checkpoi
     purchase.  A later-arriving earlier version can clear or move a flag, so
     events are appended and the newest event per order is the current flag.
     """
+    ship_package(history_stream.sparkSession)
     events = (history_stream.select("order_id", "updated_at", "order_purchase_timestamp", "_load_id")
               .groupBy("order_id")
               .applyInPandasWithState(_order_flag(initial_load_id, dt.timedelta(hours=max_lag_hours)),
