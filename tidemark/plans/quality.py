@@ -173,8 +173,7 @@ def quarantine_items(items: DataFrame, orders: DataFrame, products: DataFrame,
         "orphan_order": F.col("order_id").isNotNull() & F.col("_has_order").isNull(),
         "orphan_product": F.col("product_id").isNotNull() & F.col("_has_product").isNull(),
         "orphan_seller": F.col("seller_id").isNotNull() & F.col("_has_seller").isNull(),
-        "primary_key": (F.col("_copies") > 1) | F.col("order_id").isNull()
-                       | F.col("order_item_id").isNull(),
+        "primary_key": F.col("_copies") > 1,
     }
     reasons = F.array_compact(F.array(*[F.when(broken[r], F.lit(r)) for r in sorted(ITEM_RULES)]))
     return (tagged.withColumn("_reasons", reasons)
@@ -194,7 +193,7 @@ t AS (
       CASE WHEN i.order_id IS NOT NULL AND i.order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'orphan_order' END,
       CASE WHEN i.product_id IS NOT NULL AND i.product_id NOT IN (SELECT product_id FROM products) THEN 'orphan_product' END,
       CASE WHEN i.seller_id IS NOT NULL AND i.seller_id NOT IN (SELECT seller_id FROM sellers) THEN 'orphan_seller' END,
-      CASE WHEN c.n > 1 OR i.order_id IS NULL OR i.order_item_id IS NULL THEN 'primary_key' END
+      CASE WHEN c.n > 1 THEN 'primary_key' END
     ], lambda x: x IS NOT NULL) AS r
   FROM order_items i LEFT JOIN c
     ON i.order_id IS NOT DISTINCT FROM c.order_id AND i.order_item_id IS NOT DISTINCT FROM c.order_item_id)

@@ -8,10 +8,8 @@ only created when the session has none configured, as in local tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,24 +66,3 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of every executor.
-
-    Python UDFs (e.g. ``applyInPandasWithState``) refer to their functions by
-    module, so executors need the package; it is zipped once per session and
-    distributed with ``addPyFile``.  A cluster where the package is already
-    installed on the executors loses nothing by it.
-    """
-    if getattr(spark, "_tidemark_shipped", False):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tidemark-pyfiles-"), "tidemark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark._tidemark_shipped = True

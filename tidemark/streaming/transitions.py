@@ -1,148 +1,96 @@
 """Status transitions and backdated-order flags kept up to date from history streams.
 
-Both operators keep per-order state between micro-batches with
-``applyInPandasWithState`` (checkpointed in Spark's state store, so a restart
-resumes where it stopped).  Late versions are never dropped: the order's
-known versions are kept in its state and its transitions are recomputed when
-one arrives, so a version that falls between two seen versions is placed by
-its cursor.  The sink replaces the rows of every order touched in a
-micro-batch, which makes a replayed micro-batch harmless.
+Per-order state lives in Spark's checkpointed state store, kept by streaming
+aggregations in update mode (no Python in the tasks):
+
+* transitions: the set of an order's captured versions; each micro-batch
+  emits the full version set of every order it touched, the sink recomputes
+  those orders' transitions with ``lag`` and replaces their rows.  A late
+  version that falls between two seen versions is therefore placed by its
+  cursor, and a replayed micro-batch recomputes the same rows.
+* backdated flags: each order's first version (smallest cursor) and whether
+  it was part of the initial load; each micro-batch appends the current flag
+  of every touched order, and the newest event per order is its flag.
+
+No event-time watermark is set, so late versions are never dropped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidemark.functions.status import direction_of
-from tidemark.session import ship_package
+from tidemark.functions.status import change_direction
+from tidemark.functions.timefn import hours
 from tidemark.sources.catalog import Catalog
 from tidemark.specs import ORDER_COLUMNS
 
-TRANSITIONS_SCHEMA = ("order_id string, from_status string, to_status string, "
-                      "changed_at timestamp_ntz, direction string, _touched boolean")
-VERSION_STATE_SCHEMA = "versions string"
-FLAG_EVENT_SCHEMA = ("order_id string, flagged boolean, updated_at timestamp_ntz, "
-                     "order_purchase_timestamp timestamp_ntz")
-FLAG_STATE_SCHEMA = ("in_initial boolean, first_updated_at string, purchase string, "
-                     "flagged boolean")
-_TS = "%Y-%m-%d %H:%M:%S.%f"
-
-
-def _text(value) -> str | None:
-    if value is None or pd.isna(value):
-        return None
-    return pd.Timestamp(value).strftime(_TS)
-
-
-def _ts(text: str | None):
-    return None if text is None else dt.datetime.strptime(text, _TS)
-
-
-def _order_transitions(key, batches, state):
-    """Merge the new versions of one order into its state and emit all its transitions."""
-    versions = {}
-    if state.exists:
-        for v in json.loads(state.get[0]):
-            versions[tuple(v[:-1])] = v[-1]
-    times = [i for i, c in enumerate(ORDER_COLUMNS) if c.endswith(("timestamp", "_at", "_date"))]
-    for pdf in batches:
-        pdf = pdf[[*ORDER_COLUMNS, "_load_time"]]
-        for row in pdf.itertuples(index=False, name=None):
-            values = tuple(_text(v) if i in times else (None if pd.isna(v) else v)
-                           for i, v in enumerate(row[:-1]))
-            load_time = _text(row[-1])
-            if values not in versions or load_time < versions[values]:
-                versions[values] = load_time
-    state.update((json.dumps([[*k, t] for k, t in versions.items()]),))
-    cursor = ORDER_COLUMNS.index("updated_at")
-    status = ORDER_COLUMNS.index("order_status")
-    others = [i for i, c in enumerate(ORDER_COLUMNS) if c not in ("order_id", "updated_at")]
-    ordered = sorted(versions.items(), key=lambda kv: (kv[0][cursor], kv[1],
-                                                        *[("" if kv[0][i] is None else "1" + str(kv[0][i]))
-                                                          for i in others]))
-    rows = [(key[0], None, None, None, None, True)]
-    for (prev, _), (cur, _) in zip(ordered, ordered[1:]):
-        if prev[status] != cur[status]:
-            rows.append((key[0], prev[status], cur[status], _ts(cur[cursor]),
-                         direction_of(prev[status], cur[status]), False))
-    out = pd.DataFrame(rows, columns=["order_id", "from_status", "to_status", "changed_at",
-                                      "direction", "_touched"])
-    out["changed_at"] = pd.to_datetime(out["changed_at"])
-    yield out
+# Version fields in the order used to sort versions: cursor, first load, then the rest.
+_TIE_COLUMNS = [c for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")]
+
+
+def _transitions_of(versions: DataFrame) -> DataFrame:
+    """Transitions of the orders in ``versions`` (one row per order and captured version)."""
+    distinct = versions.groupBy("order_id", "updated_at", *_TIE_COLUMNS).agg(
+        F.min("_load_time").alias("_first_load_time"))
+    order = Window.partitionBy("order_id").orderBy("updated_at", "_first_load_time", *_TIE_COLUMNS)
+    paired = distinct.select("order_id", "updated_at", "order_status",
+                             F.lag("order_status").over(order).alias("from_status"),
+                             F.lag("order_id").over(order).alias("_prev"))
+    changes = paired.filter(F.col("_prev").isNotNull()
+                            & ~F.col("from_status").eqNullSafe(F.col("order_status")))
+    return changes.select("order_id", "from_status", F.col("order_status").alias("to_status"),
+                          F.col("updated_at").alias("changed_at"),
+                          change_direction(F.col("from_status"), F.col("order_status")).alias("direction"))
 
 
 def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str):
     """Maintain the status transitions of every order from a stream of history rows."""
     spark = history_stream.sparkSession
-    ship_package(spark)
     catalog = Catalog(spark, target)
-    emitted = (history_stream.select(*ORDER_COLUMNS, "_load_time")
-               .groupBy("order_id")
-               .applyInPandasWithState(_order_transitions, TRANSITIONS_SCHEMA, VERSION_STATE_SCHEMA,
-                                       "update", GroupStateTimeout.NoTimeout))
+    fields = ["updated_at", "_load_time", *_TIE_COLUMNS]
+    state = (history_stream.groupBy("order_id")
+             .agg(F.collect_set(F.struct(*fields)).alias("versions")))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.filter("_touched").select("order_id").distinct()
-        rows = batch.filter(~F.col("_touched")).drop("_touched")
-        marker = catalog.current()
-        if marker is not None:
+        touched = batch.select("order_id")
+        versions = (batch.select("order_id", F.explode("versions").alias("v"))
+                         .select("order_id", *[F.col(f"v.{c}").alias(c) for c in fields]))
+        rows = _transitions_of(versions)
+        if catalog.current() is not None:
             rows = catalog.read("transitions").join(touched, "order_id", "left_anti").unionByName(rows)
         catalog.publish({"transitions": rows})
 
-    return (emitted.writeStream.outputMode("update").foreachBatch(replace)
+    return (state.writeStream.outputMode("update").foreachBatch(replace)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .queryName(f"transitions_{uuid.uuid4().hex[:6]}").start())
 
 
-def _order_flag(initial_load_id: str, max_lag: dt.timedelta):
-    def update(key, batches, state):
-        in_initial, first, purchase, flagged = (state.get if state.exists
-                                                else (False, None, None, False))
-        for pdf in batches:
-            if (pdf["_load_id"] == initial_load_id).any():
-                in_initial = True
-            for cur, buy in zip(pdf["updated_at"].map(_text), pdf["order_purchase_timestamp"].map(_text)):
-                if cur is not None and (first is None or (cur, buy or "") < (first, purchase or "")):
-                    first, purchase = cur, buy
-        now = (not in_initial and first is not None and purchase is not None
-               and _ts(first) > _ts(purchase) + max_lag)
-        changed = (now != flagged) or (state.exists and now and state.get[1] != first)
-        state.update((in_initial, first, purchase, now))
-        if changed:
-            yield pd.DataFrame({"order_id": [key[0]], "flagged": [now],
-                                "updated_at": pd.to_datetime([_ts(first)]),
-                                "order_purchase_timestamp": pd.to_datetime([_ts(purchase)])})
-    return update
-
-
 def start_backdated_stream(history_stream: DataFrame, events_path: str, checkpoint: str,
                            initial_load_id: str, max_lag_hours: int = 48):
-    """Append flag events (flagged or cleared) for orders whose first version arrived late.
+    """Append the current backdated flag of every order touched by a micro-batch.
 
     An order is flagged when it is absent from the initial load and its first
     version (smallest cursor) arrived more than ``max_lag_hours`` after
     purchase.  A later-arriving earlier version can clear or move a flag, so
     events are appended and the newest event per order is the current flag.
     """
-    ship_package(history_stream.sparkSession)
-    events = (history_stream.select("order_id", "updated_at", "order_purchase_timestamp", "_load_id")
-              .groupBy("order_id")
-              .applyInPandasWithState(_order_flag(initial_load_id, dt.timedelta(hours=max_lag_hours)),
-                                      FLAG_EVENT_SCHEMA, FLAG_STATE_SCHEMA, "update",
-                                      GroupStateTimeout.NoTimeout))
+    state = history_stream.groupBy("order_id").agg(
+        F.min(F.struct(F.col("updated_at").alias("u"),
+                       F.col("order_purchase_timestamp").alias("p"))).alias("first"),
+        F.max((F.col("_load_id") == F.lit(initial_load_id)).cast("int")).alias("in_initial"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(events_path))
+        flagged = ((F.col("in_initial") == 0)
+                   & (F.col("first.u") > F.col("first.p") + hours(max_lag_hours)))
+        (batch.select("order_id", F.coalesce(flagged, F.lit(False)).alias("flagged"),
+                      F.col("first.u").alias("updated_at"), F.lit(batch_id).alias("_batch"))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("_batch").parquet(events_path))
 
-    return (events.writeStream.outputMode("update").foreachBatch(append)
+    return (state.writeStream.outputMode("update").foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .queryName(f"backdated_{uuid.uuid4().hex[:6]}").start())
 
