@@ -249,3 +249,17 @@ def test_not_null_lists_every_cell(spark):
     got = sorted(tuple(r) for r in constraints.check_not_null(df, spec).collect())
     assert got == [("shop_orders", "o1", "customer_id"), ("shop_orders", "o1", "updated_at")]
     assert SHOP_ORDERS.required[0] == "order_id"
+
+
+def test_previous_row_equals_window_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    # One key holds most rows; ties in the order column are broken by v.
+    rows = [("hot", i % 50, f"v{i}") for i in range(600)] + [(f"k{i}", i, "x") for i in range(40)]
+    rows += [(None, 1, "n1"), (None, 2, "n2")]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(7)
+    got = {(r["k"], r["t"], r["v"]): r["prev_v"] for r in
+           sequence.previous_row(df, ["k"], ["t", "v"], ["v"]).collect()}
+    lag = F.lag("v").over(Window.partitionBy("k").orderBy("t", "v"))
+    want = {(r["k"], r["t"], r["v"]): r["p"] for r in df.select("*", lag.alias("p")).collect()}
+    assert got == want

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.status import change_direction, is_backward
 from tidemark.functions.timefn import days, hours, lag_within, minutes, whole_hours_between
 from tidemark.operators.profile import ranked_loads
+from tidemark.operators.sequence import previous_row
 from tidemark.specs import ORDER_COLUMNS
 
 
@@ -159,20 +160,20 @@ def audit_transitions(history: DataFrame, key: str = "order_id", status: str = "
     """Each status change between consecutive versions of an order, with its direction.
 
     Versions are the distinct rows, ordered by the cursor then the earliest
-    load time that captured them.  Returns order_id, from_status, to_status,
-    changed_at and direction (forward, backward or unknown).
+    load time that captured them.  The previous version comes from a global
+    sort and a join on position (:func:`previous_row`), so an order with very
+    many versions is spread over many tasks.  Returns order_id, from_status,
+    to_status, changed_at and direction (forward, backward or unknown).
     """
     versions = order_versions(history, columns)
     tie_break = [c for c in columns if c not in (key, cursor)]
-    order = Window.partitionBy(key).orderBy(cursor, "_first_load_time", *tie_break)
-    paired = versions.select(key, cursor, status,
-                             F.lag(status).over(order).alias("from_status"),
-                             F.lag(key).over(order).alias("_prev_key"))
-    changes = paired.filter(F.col("_prev_key").isNotNull()
-                            & ~F.col("from_status").eqNullSafe(F.col(status)))
-    return changes.select(key, "from_status", F.col(status).alias("to_status"),
+    paired = previous_row(versions, [key], [cursor, "_first_load_time", *tie_break], [status])
+    changes = paired.filter(F.col("prev_exists")
+                            & ~F.col(f"prev_{status}").eqNullSafe(F.col(status)))
+    return changes.select(key, F.col(f"prev_{status}").alias("from_status"),
+                          F.col(status).alias("to_status"),
                           F.col(cursor).alias("changed_at"),
-                          change_direction(F.col("from_status"), F.col(status)).alias("direction"))
+                          change_direction(F.col(f"prev_{status}"), F.col(status)).alias("direction"))
 
 
 def load_order_versions(history: DataFrame, key: str = "order_id") -> DataFrame:

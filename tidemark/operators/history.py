@@ -68,7 +68,9 @@ def extract_incremental(source: DataFrame, loaded: DataFrame | None, cursor: str
     w = ntz_literal(watermark)
     later = source.filter(F.col(cursor) > w)
     boundary = source.filter(F.col(cursor) == w).alias("_s")
-    seen = loaded.filter(F.col(cursor) == w).select(*compare_columns).alias("_h")
+    # Copies of one row collapse map-side before the join, so a large group of
+    # identical loaded rows cannot pile up on one key of the anti-join.
+    seen = loaded.filter(F.col(cursor) == w).select(*compare_columns).distinct().alias("_h")
     same = reduce(lambda a, b: a & b,
                   [F.col(f"_s.{c}").eqNullSafe(F.col(f"_h.{c}")) for c in compare_columns])
     unseen = boundary.join(seen, same, "left_anti").select(*source.columns)

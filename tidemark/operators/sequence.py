@@ -17,9 +17,14 @@ from tidemark.session import checkpoint_root
 
 
 def add_positions(df: DataFrame, order_by, name: str = "_pos") -> DataFrame:
-    """Add a dense 0-based position in the order ``order_by`` (ascending, NULLs first)."""
+    """Add a dense 0-based position in the order ``order_by`` (ascending, NULLs first).
+
+    Rows equal in ``order_by`` are ordered by their position in the input, so
+    even a large group of identical rows is split across range partitions.
+    """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order_by).checkpoint(eager=True)
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    ordered = salted.orderBy(*order_by, "_salt").drop("_salt").checkpoint(eager=True)
     tagged = (ordered
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
@@ -53,3 +58,26 @@ def number_children(df: DataFrame, parent_keys, order_by, name: str) -> DataFram
                      .select(*[F.col(k).alias(v) for k, v in renamed.items()], "_first"))
     joined = numbered.join(first, [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()])
     return joined.select(*df.columns, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))
+
+
+def previous_row(df: DataFrame, keys, order_by, columns, prefix: str = "prev_") -> DataFrame:
+    """Attach, to each row, ``columns`` of the row before it within its key (a skew-safe ``lag``).
+
+    A window partitioned by the key would put all rows of a key in one task.
+    Here every row gets its global position in (keys, order_by) order and is
+    equi-joined with the row at the previous position; positions are unique,
+    so the join is evenly spread whatever the size of a key.  The first row of
+    each key gets NULLs.
+    """
+    keys, columns = list(keys), list(columns)
+    numbered = add_positions(df, [*keys, *order_by], "_pos")
+    before = numbered.select((F.col("_pos") + 1).alias("_pos"),
+                             *[F.col(k).alias(f"_pk_{k}") for k in keys],
+                             *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+    joined = numbered.join(before, "_pos", "left")
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+    return joined.select(*df.columns, F.col("_pos").alias("_position"),
+                         *[F.when(same_key, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns],
+                         same_key.alias(f"{prefix}exists"))

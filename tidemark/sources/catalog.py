@@ -19,6 +19,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,13 @@ class Catalog:
     def new_version(self) -> str:
         return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, frames: dict[str, DataFrame], version: str) -> None:
-        """Write the tables of one version; nothing becomes visible yet."""
-        for name, df in frames.items():
-            df.write.mode("overwrite").parquet(self.table_path(version, name))
+    def write(self, frames: dict[str, DataFrame], version: str, parallelism: int = 4) -> None:
+        """Write the tables of one version, several at a time; nothing becomes visible yet."""
+        def write_one(name):
+            frames[name].write.mode("overwrite").parquet(self.table_path(version, name))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
+            list(pool.map(write_one, list(frames)))
 
     def commit(self, version: str, tables) -> None:
         """Make ``version`` the current one for ``tables`` (one atomic marker)."""
