@@ -1,16 +1,18 @@
 """Status transitions and backdated-order flags kept up to date from history streams.
 
-Per-order state lives in Spark's checkpointed state store, kept by streaming
-aggregations in update mode (no Python in the tasks):
-
-* transitions: the set of an order's captured versions; each micro-batch
-  emits the full version set of every order it touched, the sink recomputes
-  those orders' transitions with ``lag`` and replaces their rows.  A late
-  version that falls between two seen versions is therefore placed by its
-  cursor, and a replayed micro-batch recomputes the same rows.
+* transitions: every micro-batch appends its distinct order versions to a
+  versions table (the per-order state, kept across micro-batches and
+  restarts), then recomputes the transitions of the orders it touched from
+  all their versions and replaces those orders' rows.  A late version that
+  falls between two seen versions is therefore placed by its cursor, a
+  replayed micro-batch rewrites the same rows, and no order's versions are
+  ever gathered into one row or one task (the previous version comes from a
+  global sort and a join on position).
 * backdated flags: each order's first version (smallest cursor) and whether
-  it was part of the initial load; each micro-batch appends the current flag
-  of every touched order, and the newest event per order is its flag.
+  it was part of the initial load are kept by a streaming aggregation in
+  Spark's state store (constant size per order); each micro-batch appends
+  the current flag of every touched order, and the newest event per order is
+  its flag.
 
 No event-time watermark is set, so late versions are never dropped.
 """
@@ -19,11 +21,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.status import change_direction
 from tidemark.functions.timefn import hours
+from tidemark.operators.sequence import previous_row
 from tidemark.sources.catalog import Catalog
 from tidemark.specs import ORDER_COLUMNS
 
@@ -35,35 +38,46 @@ def _transitions_of(versions: DataFrame) -> DataFrame:
     """Transitions of the orders in ``versions`` (one row per order and captured version)."""
     distinct = versions.groupBy("order_id", "updated_at", *_TIE_COLUMNS).agg(
         F.min("_load_time").alias("_first_load_time"))
-    order = Window.partitionBy("order_id").orderBy("updated_at", "_first_load_time", *_TIE_COLUMNS)
-    paired = distinct.select("order_id", "updated_at", "order_status",
-                             F.lag("order_status").over(order).alias("from_status"),
-                             F.lag("order_id").over(order).alias("_prev"))
-    changes = paired.filter(F.col("_prev").isNotNull()
-                            & ~F.col("from_status").eqNullSafe(F.col("order_status")))
-    return changes.select("order_id", "from_status", F.col("order_status").alias("to_status"),
+    paired = previous_row(distinct, ["order_id"], ["updated_at", "_first_load_time", *_TIE_COLUMNS],
+                          ["order_status"])
+    changes = paired.filter(F.col("prev_exists")
+                            & ~F.col("prev_order_status").eqNullSafe(F.col("order_status")))
+    return changes.select("order_id", F.col("prev_order_status").alias("from_status"),
+                          F.col("order_status").alias("to_status"),
                           F.col("updated_at").alias("changed_at"),
-                          change_direction(F.col("from_status"), F.col("order_status")).alias("direction"))
+                          change_direction(F.col("prev_order_status"), F.col("order_status"))
+                          .alias("direction"))
 
 
 def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str):
-    """Maintain the status transitions of every order from a stream of history rows."""
+    """Maintain the status transitions of every order from a stream of history rows.
+
+    ``target`` holds the versions table (``<target>/versions``, partitioned by
+    micro-batch) and the published transitions.
+    """
     spark = history_stream.sparkSession
     catalog = Catalog(spark, target)
-    fields = ["updated_at", "_load_time", *_TIE_COLUMNS]
-    state = (history_stream.groupBy("order_id")
-             .agg(F.collect_set(F.struct(*fields)).alias("versions")))
+    versions_path = f"{target}/versions"
+    fields = [*ORDER_COLUMNS, "_load_time"]
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("order_id")
-        versions = (batch.select("order_id", F.explode("versions").alias("v"))
-                         .select("order_id", *[F.col(f"v.{c}").alias(c) for c in fields]))
-        rows = _transitions_of(versions)
-        if catalog.current() is not None:
-            rows = catalog.read("transitions").join(touched, "order_id", "left_anti").unionByName(rows)
-        catalog.publish({"transitions": rows})
-
-    return (state.writeStream.outputMode("update").foreachBatch(replace)
+        batch = batch.select(*fields).persist()
+        try:
+            (batch.distinct().withColumn("_batch", F.lit(batch_id))
+                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("_batch").parquet(versions_path))
+            touched = batch.select("order_id").distinct()
+            versions = (spark.read.parquet(versions_path).select(*fields)
+                        .join(touched, "order_id", "left_semi"))
+            rows = _transitions_of(versions)
+            if catalog.current() is not None:
+                rows = (catalog.read("transitions").join(touched, "order_id", "left_anti")
+                        .unionByName(rows))
+            catalog.publish({"transitions": rows})
+        finally:
+            batch.unpersist()
+
+    return (history_stream.writeStream.foreachBatch(replace)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .queryName(f"transitions_{uuid.uuid4().hex[:6]}").start())
 
