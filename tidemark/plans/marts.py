@@ -440,3 +440,57 @@ def gold_marts(spark: SparkSession, data_dir: str, target: str | None = None) ->
     stored = spark.read.parquet(facts_path)
     catalog.publish({"order_facts": stored, "monthly_state_sales": build_monthly_state_sales(stored)})
     return catalog.read("monthly_state_sales")
+
+
+# The country's extreme points (degrees): south, north, west, east.
+COUNTRY_BOX = (-33.75, 5.27, -73.99, -34.79)
+EARTH_RADIUS_KM = 6371.0
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance between two points, in kilometres."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip prefixes with points outside the country, and how far they pull the centroid.
+
+    Per zip prefix with at least one outside point: rows, outside_rows, the
+    centroid of its distinct points with and without the outside ones, and the
+    distance between the two in km (NULL when every point is outside).
+    """
+    south, north, west, east = COUNTRY_BOX
+    geo = read_table(spark, data_dir, "geolocation")
+    zip_col, lat, lng = "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
+    inside = F.col(lat).between(south, north) & F.col(lng).between(west, east)
+    points = geo.groupBy(zip_col, lat, lng).agg(F.count(F.lit(1)).alias("_n")).withColumn("_in", inside)
+    per_zip = points.groupBy(zip_col).agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.sum(F.when(~F.col("_in"), F.col("_n")).otherwise(0)).cast("bigint").alias("outside_rows"),
+        F.avg(lat).alias("lat_all"), F.avg(lng).alias("lng_all"),
+        F.avg(F.when(F.col("_in"), F.col(lat))).alias("lat_inside"),
+        F.avg(F.when(F.col("_in"), F.col(lng))).alias("lng_inside"))
+    return (per_zip.filter(F.col("outside_rows") > 0)
+                   .withColumn("shift_km", haversine_km(F.col("lat_all"), F.col("lng_all"),
+                                                        F.col("lat_inside"), F.col("lng_inside"))))
+
+
+GEOLOCATION_OUTLIERS_SQL = """
+WITH p AS (
+  SELECT geolocation_zip_code_prefix AS z, geolocation_lat AS lat, geolocation_lng AS lng, count(*) AS n,
+         (geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79) AS ins
+  FROM geolocation GROUP BY 1, 2, 3),
+g AS (
+  SELECT z, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(CASE WHEN NOT ins THEN n ELSE 0 END) AS BIGINT) AS outside_rows,
+         avg(lat) AS lat_all, avg(lng) AS lng_all,
+         avg(CASE WHEN ins THEN lat END) AS lat_inside, avg(CASE WHEN ins THEN lng END) AS lng_inside
+  FROM p GROUP BY z)
+SELECT z AS geolocation_zip_code_prefix, rows, outside_rows, lat_all, lng_all, lat_inside, lng_inside,
+       2 * 6371.0 * asin(sqrt(pow(sin((radians(lat_inside) - radians(lat_all)) / 2), 2)
+         + cos(radians(lat_all)) * cos(radians(lat_inside))
+           * pow(sin((radians(lng_inside) - radians(lng_all)) / 2), 2))) AS shift_km
+FROM g WHERE outside_rows > 0
+"""

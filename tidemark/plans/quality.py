@@ -229,3 +229,65 @@ def load_items_with_quarantine(spark: SparkSession, data_dir: str, target: str |
     held = catalog.read("order_items_quarantine").select("order_id", "order_item_id",
                                                          F.lit("quarantined").alias("verdict"), "reasons")
     return valid.unionByName(held)
+
+
+# Accented letters and the plain letters they compare equal to in place names.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
+# (table, column, kind) of the place-name columns that are typed by hand.
+PLACE_COLUMNS = (("customers", "customer_city", "city"), ("customers", "customer_state", "state"),
+                 ("sellers", "seller_city", "city"), ("sellers", "seller_state", "state"),
+                 ("geolocation", "geolocation_city", "city"),
+                 ("geolocation", "geolocation_state", "state"))
+
+
+def canonical_place(value, kind: str):
+    """Canonical spelling: accents removed, white space trimmed and collapsed;
+    cities in lower case, states in upper case."""
+    plain = F.trim(F.regexp_replace(F.translate(value, ACCENTED, PLAIN), r"\s+", " "))
+    return F.lower(plain) if kind == "city" else F.upper(plain)
+
+
+def spelling_variants(df: DataFrame, table: str, column: str, kind: str) -> DataFrame:
+    """Canonical forms of one column reached by more than one spelling, or by a
+    spelling that differs from the canonical form, with the rows affected.
+
+    Raw spellings are counted first (one row per distinct spelling, reduced
+    map-side), so a city held by a large share of rows costs one group.
+    """
+    spellings = (df.filter(F.col(column).isNotNull())
+                   .groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+                   .withColumn("canonical", canonical_place(F.col(column), kind)))
+    return (spellings.groupBy("canonical")
+                     .agg(F.count(F.lit(1)).alias("variants"),
+                          F.sum("_n").cast("bigint").alias("rows"),
+                          F.sum(F.when(F.col(column) != F.col("canonical"), F.col("_n")).otherwise(0))
+                           .cast("bigint").alias("dirty_rows"))
+                     .filter((F.col("variants") > 1) | (F.col("dirty_rows") > 0))
+                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                             "canonical", "variants", "rows", "dirty_rows",
+                             (F.length("canonical") != 2).alias("invalid_state")
+                             if kind == "state" else F.lit(None).cast("boolean").alias("invalid_state")))
+
+
+def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty spellings of cities and states (case, accents, white space, odd lengths)."""
+    frames = {}
+    parts = []
+    for table, column, kind in PLACE_COLUMNS:
+        frames.setdefault(table, read_table(spark, data_dir, table))
+        parts.append(spelling_variants(frames[table], table, column, kind))
+    return union_all(parts)
+
+
+LOCATION_SPELLING_VARIANTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, canonical, count(*) AS variants,
+       CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN {c} <> canonical THEN n ELSE 0 END) AS BIGINT) AS dirty_rows,
+       {"length(canonical) <> 2" if k == "state" else "CAST(NULL AS BOOLEAN)"} AS invalid_state
+FROM (SELECT {c}, n, {"lower" if k == "city" else "upper"}(trim(regexp_replace(translate({c},
+        '{ACCENTED}', '{PLAIN}'), '\\s+', ' ', 'g'))) AS canonical
+      FROM (SELECT {c}, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY 1))
+GROUP BY canonical
+HAVING count(*) > 1 OR sum(CASE WHEN {c} <> canonical THEN n ELSE 0 END) > 0"""
+    for t, c, k in PLACE_COLUMNS)
