@@ -263,3 +263,34 @@ def test_previous_row_equals_window_lag_with_a_hot_key(spark):
     lag = F.lag("v").over(Window.partitionBy("k").orderBy("t", "v"))
     want = {(r["k"], r["t"], r["v"]): r["p"] for r in df.select("*", lag.alias("p")).collect()}
     assert got == want
+
+
+def test_sized_conf_scales_partitions():
+    from tidemark.session import sized_conf
+
+    small = sized_conf(10 * 1024 ** 2, 8)
+    large = sized_conf(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.files.maxPartitionBytes"] == "128m"
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from tidemark.sources.catalog import BucketedTable
+
+    schema = "k string, v int"
+    table = BucketedTable(spark, str(tmp_path / "state"), ["k"],
+                          spark.createDataFrame([], schema).schema, buckets=8)
+
+    def replace(current, changes):
+        return current.join(changes.select("k"), "k", "left_anti").unionByName(changes)
+
+    table.merge(spark.createDataFrame([(f"k{i}", i) for i in range(100)], schema), replace)
+    before = set(table._paths())
+    change = spark.createDataFrame([("k1", -1), ("new", 7)], schema)
+    table.merge(change, replace)
+    table.merge(change, replace)  # a replayed change merges to the same rows
+    rows = {r["k"]: r["v"] for r in table.read().collect()}
+    assert len(rows) == 101 and rows["k1"] == -1 and rows["new"] == 7 and rows["k2"] == 2
+    after = set(table._paths())
+    assert len(before & after) >= 8 - 2  # untouched buckets keep their files

@@ -66,3 +66,26 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def sized_conf(input_bytes: int, total_cores: int, split_mb: int = 128,
+               shuffle_target_mb: int = 256) -> dict[str, str]:
+    """Settings sized for an input volume and a cluster's total cores.
+
+    Scans are split into ``split_mb`` pieces.  Shuffles start with enough
+    partitions for ``shuffle_target_mb`` each (at least three per core, so a
+    stage runs in several waves and a straggler costs little) and AQE
+    coalesces the small ones at runtime; partitions five times larger than
+    the median and above 1 GB count as skewed and are split in joins.
+    """
+    mb = 1024 * 1024
+    initial = max(3 * total_cores, -(-input_bytes // (shuffle_target_mb * mb)))
+    return {
+        "spark.sql.files.maxPartitionBytes": f"{split_mb}m",
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{shuffle_target_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }

@@ -1,10 +1,11 @@
 """Keyed state maintained from a stream: current versions and running totals.
 
-The state table is versioned (see :class:`tidemark.sources.catalog.Catalog`):
-each micro-batch merges into the current version and publishes a new one, so
-readers always see a complete state, a replayed micro-batch merges to the
-same result (newest-version and replace-by-key merges are idempotent), and
-the table being read is never overwritten.
+The state is a :class:`tidemark.sources.catalog.BucketedTable`: each
+micro-batch rewrites only the key buckets it touches and commits them with
+one marker, so readers always see a complete state, the work per
+micro-batch follows the touched buckets rather than the whole table, a
+replayed micro-batch merges to the same result (newest-version and
+replace-by-key merges are idempotent), and no file being read is overwritten.
 """
 
 from __future__ import annotations
@@ -12,70 +13,58 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.history import latest_state
 from tidemark.operators.orders import order_totals
-from tidemark.sources.catalog import Catalog
+from tidemark.sources.catalog import BucketedTable
 
-STATE_TABLE = "state"
-
-
-def _current(catalog: Catalog, name: str = STATE_TABLE) -> DataFrame | None:
-    marker = catalog.current()
-    if marker is None or name not in marker["tables"]:
-        return None
-    return catalog.read(name)
+DEFAULT_BUCKETS = 64
 
 
 def start_latest_state_upsert(stream: DataFrame, state_root: str, checkpoint: str, keys, order_by,
-                              columns, name: str = "latest_state"):
+                              columns, name: str = "latest_state", buckets: int = DEFAULT_BUCKETS):
     """Upsert each micro-batch into a state table holding the newest version per key.
 
     ``order_by`` decides which version is newer (e.g. cursor, load time, load
-    id), so a late or replayed row never replaces a newer one.
+    id), so a late or replayed row never replaces a newer one.  The ordering
+    columns are kept in the state so later merges can compare against them.
     """
-    keys, order_by, columns = list(keys), list(order_by), list(columns)
-    spark = stream.sparkSession
-    catalog = Catalog(spark, state_root)
+    keys, order_by = list(keys), list(order_by)
+    kept = [*columns, *[c for c in order_by if c not in columns]]
+    schema = StructType([stream.schema[c] for c in kept])
+    table = BucketedTable(stream.sparkSession, state_root, keys, schema, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(*columns, *[c for c in order_by if c not in columns])
-        current = _current(catalog)
-        if current is not None:
-            incoming = incoming.unionByName(current, allowMissingColumns=False)
-        merged = latest_state(incoming, keys, order_by, [*columns, *[c for c in order_by
-                                                                      if c not in columns]])
-        catalog.publish({STATE_TABLE: merged})
+        table.merge(batch.select(*kept),
+                    lambda current, changes: latest_state(current.unionByName(changes), keys,
+                                                          order_by, kept))
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).queryName(f"{name}_{uuid.uuid4().hex[:6]}").start())
 
 
 def start_running_totals(stream: DataFrame, state_root: str, checkpoint: str,
-                         key: str = "order_id", name: str = "order_totals"):
+                         key: str = "order_id", name: str = "order_totals",
+                         buckets: int = DEFAULT_BUCKETS):
     """Running per-order item totals from a stream of item rows.
 
     The aggregation state lives in Spark's checkpointed state store; in update
     mode each micro-batch emits only the orders whose totals changed, and
-    those rows replace the same orders in the published totals table.
+    those rows replace the same orders in the totals table.
     """
-    spark = stream.sparkSession
-    catalog = Catalog(spark, state_root)
     totals = order_totals(stream, key)
+    table = BucketedTable(stream.sparkSession, state_root, [key], totals.schema, buckets)
 
     def replace(changed: DataFrame, batch_id: int) -> None:
-        current = _current(catalog)
-        if current is None:
-            merged = changed
-        else:
-            merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
-        catalog.publish({STATE_TABLE: merged})
+        table.merge(changed, lambda current, changes: current.join(changes.select(key), key, "left_anti")
+                    .unionByName(changes))
 
     return (totals.writeStream.outputMode("update").foreachBatch(replace)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .queryName(f"{name}_{uuid.uuid4().hex[:6]}").start())
 
 
-def read_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return Catalog(spark, state_root).read(STATE_TABLE)
+def read_state(spark: SparkSession, state_root: str, keys, schema) -> DataFrame:
+    """The current rows of a state table."""
+    return BucketedTable(spark, state_root, keys, schema).read()

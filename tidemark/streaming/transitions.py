@@ -2,8 +2,9 @@
 
 * transitions: every micro-batch appends its distinct order versions to a
   versions table (the per-order state, kept across micro-batches and
-  restarts), then recomputes the transitions of the orders it touched from
-  all their versions and replaces those orders' rows.  A late version that
+  restarts, partitioned by order bucket), then recomputes the transitions of
+  the orders it touched from all their versions and replaces those orders'
+  rows in a bucketed output table.  A late version that
   falls between two seen versions is therefore placed by its cursor, a
   replayed micro-batch rewrites the same rows, and no order's versions are
   ever gathered into one row or one task (the previous version comes from a
@@ -23,11 +24,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tidemark.functions.status import change_direction
 from tidemark.functions.timefn import hours
 from tidemark.operators.sequence import previous_row
-from tidemark.sources.catalog import Catalog
+from tidemark.sources.catalog import BucketedTable
 from tidemark.specs import ORDER_COLUMNS
 
 # Version fields in the order used to sort versions: cursor, first load, then the rest.
@@ -49,31 +51,40 @@ def _transitions_of(versions: DataFrame) -> DataFrame:
                           .alias("direction"))
 
 
-def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str):
+TRANSITIONS_SCHEMA = StructType([
+    StructField("order_id", StringType()), StructField("from_status", StringType()),
+    StructField("to_status", StringType()), StructField("changed_at", TimestampNTZType()),
+    StructField("direction", StringType())])
+
+
+def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str,
+                            buckets: int = 64):
     """Maintain the status transitions of every order from a stream of history rows.
 
     ``target`` holds the versions table (``<target>/versions``, partitioned by
-    micro-batch) and the published transitions.
+    order bucket and micro-batch) and the transitions (``<target>/transitions``,
+    a bucketed table).  Each micro-batch reads the versions of its touched
+    buckets only.
     """
     spark = history_stream.sparkSession
-    catalog = Catalog(spark, target)
+    output = BucketedTable(spark, f"{target}/transitions", ["order_id"], TRANSITIONS_SCHEMA, buckets)
     versions_path = f"{target}/versions"
     fields = [*ORDER_COLUMNS, "_load_time"]
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*fields).persist()
+        batch = batch.select(*fields).distinct().withColumn("_bucket", output.bucket()).persist()
         try:
-            (batch.distinct().withColumn("_batch", F.lit(batch_id))
+            (batch.withColumn("_batch", F.lit(batch_id))
                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("_batch").parquet(versions_path))
+                  .partitionBy("_bucket", "_batch").parquet(versions_path))
+            touched_buckets = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
             touched = batch.select("order_id").distinct()
-            versions = (spark.read.parquet(versions_path).select(*fields)
+            versions = (spark.read.parquet(versions_path)
+                        .filter(F.col("_bucket").isin(touched_buckets)).select(*fields)
                         .join(touched, "order_id", "left_semi"))
             rows = _transitions_of(versions)
-            if catalog.current() is not None:
-                rows = (catalog.read("transitions").join(touched, "order_id", "left_anti")
-                        .unionByName(rows))
-            catalog.publish({"transitions": rows})
+            output.merge(rows, lambda current, changes: current.join(
+                changes.select("order_id").distinct(), "order_id", "left_anti").unionByName(changes))
         finally:
             batch.unpersist()
 
@@ -82,6 +93,10 @@ def start_transition_stream(history_stream: DataFrame, target: str, checkpoint:
             .queryName(f"transitions_{uuid.uuid4().hex[:6]}").start())
 
 
+def read_transitions(spark: SparkSession, target: str) -> DataFrame:
+    return BucketedTable(spark, f"{target}/transitions", ["order_id"], TRANSITIONS_SCHEMA).read()
+
+
 def start_backdated_stream(history_stream: DataFrame, events_path: str, checkpoint: str,
                            initial_load_id: str, max_lag_hours: int = 48):
     """Append the current backdated flag of every order touched by a micro-batch.
