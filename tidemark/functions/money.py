@@ -6,20 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def money_total(column: Column, precision: int = 20) -> Column:
-    """Sum of a decimal(10,2) money column as decimal(precision, 2)."""
-    return F.sum(column).cast(f"decimal({precision},2)")
-
-
-def cents(n) -> Column:
-    return F.lit(n).cast("decimal(10,2)")
-
-
-def round_cents(column: Column) -> Column:
-    """Round to cents, half away from zero (Spark's decimal rounding)."""
-    return F.round(column, 2)
-
-
 def split_amount_cents(total_cents: Column, parts: Column) -> Column:
     """``round(total / parts)`` in whole cents, half away from zero, exactly.
 

@@ -56,20 +56,6 @@ def check_predicate(df: DataFrame, rules: dict[str, Column], table_name: str, ke
               .select("table_name", "row_key", "_f.rule", "_f.value"))
 
 
-def check_lengths(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Values longer than their declared length (in characters)."""
-    if not spec.lengths:
-        return _empty_type_violations(df)
-    found = F.array_compact(F.array(*[
-        F.when(F.length(F.col(c)) > n, F.struct(F.lit(c).alias("column_name"),
-                                                 F.col(c).cast("string").alias("raw_value")))
-        for c, n in spec.lengths.items()]))
-    return (df.select(F.lit(spec.name).alias("table_name"), _key_text(spec).alias("row_key"),
-                      F.explode(found).alias("_v"))
-              .select("table_name", "row_key", "_v.column_name", "_v.raw_value",
-                      F.lit("too_long").alias("problem")))
-
-
 def _empty_type_violations(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(
         [], "table_name string, row_key string, column_name string, raw_value string, problem string")

@@ -81,13 +81,6 @@ class Catalog:
         return reader.parquet(self.table_path(marker["version"], name))
 
 
-def publish_one(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Publish one table as a new version and return the published table."""
-    catalog = Catalog(spark, root)
-    catalog.publish({name: df})
-    return catalog.read(name)
-
-
 class BucketedTable:
     """A keyed table split into a fixed number of hash buckets of its key.
 

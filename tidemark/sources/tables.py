@@ -19,7 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """
     spec = spec or ALL_TABLES[name]
     return spark.read.schema(spec.schema).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
