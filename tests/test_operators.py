@@ -294,3 +294,20 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(rows) == 101 and rows["k1"] == -1 and rows["new"] == 7 and rows["k2"] == 2
     after = set(table._paths())
     assert len(before & after) >= 8 - 2  # untouched buckets keep their files
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from tidemark.functions.timefn import micros_between, whole_hours_between
+
+    df = spark.createDataFrame([(T(2017, 10, 15, 0, 0), T(2017, 10, 15, 16, 55, 8)),
+                                (T(2017, 1, 1), T(2024, 3, 1, 0, 30))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = [(r["us"], r["h"]) for r in df.select(
+            micros_between(F.col("a"), F.col("b")).alias("us"),
+            whole_hours_between(F.col("a"), F.col("b")).alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(60908 * 1_000_000, 16), (((2616 * 24) * 3600 + 1800) * 1_000_000, 2616 * 24)]

@@ -21,14 +21,26 @@ def days(n) -> Column:
     return F.make_dt_interval(days=F.lit(n))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds of wall-clock time from ``start`` to ``end`` (timestamp_ntz).
+
+    Computed from the day-time interval ``end - start``, which involves no
+    time zone; ``timestamp_diff`` would pass through the session zone and be
+    an hour off across a daylight-saving gap of that zone.
+    """
+    interval = end - start
+    part = lambda unit: F.extract(F.lit(unit), interval).cast("bigint")
+    minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), interval) * 1_000_000).cast("bigint")
+
+
 def whole_hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(3_600_000_000)).cast("bigint")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def lag_within(start: Column, end: Column, low: Column, high: Column) -> Column:
