@@ -437,7 +437,7 @@ def gold_marts(spark: SparkSession, data_dir: str, target: str | None = None) ->
     catalog = Catalog(spark, target or scratch_dir(spark, "gold"))
     facts_path = scratch_dir(spark, "facts")
     facts.write.parquet(facts_path)
-    stored = spark.read.parquet(facts_path)
+    stored = spark.read.schema(facts.schema).parquet(facts_path)
     catalog.publish({"order_facts": stored, "monthly_state_sales": build_monthly_state_sales(stored)})
     return catalog.read("monthly_state_sales")
 

@@ -24,7 +24,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from tidemark.functions.status import change_direction
 from tidemark.functions.timefn import hours
@@ -51,6 +52,10 @@ def _transitions_of(versions: DataFrame) -> DataFrame:
                           .alias("direction"))
 
 
+FLAG_EVENTS_SCHEMA = ("order_id string, flagged boolean, updated_at timestamp_ntz, "
+                      "_batch bigint")
+OUTLIER_FLAGS_SCHEMA = "order_id string, order_item_id int, updated_at timestamp_ntz, _batch bigint"
+
 TRANSITIONS_SCHEMA = StructType([
     StructField("order_id", StringType()), StructField("from_status", StringType()),
     StructField("to_status", StringType()), StructField("changed_at", TimestampNTZType()),
@@ -70,6 +75,9 @@ def start_transition_stream(history_stream: DataFrame, target: str, checkpoint:
     output = BucketedTable(spark, f"{target}/transitions", ["order_id"], TRANSITIONS_SCHEMA, buckets)
     versions_path = f"{target}/versions"
     fields = [*ORDER_COLUMNS, "_load_time"]
+    versions_schema = StructType([history_stream.schema[c] for c in fields]
+                                 + [StructField("_bucket", IntegerType()),
+                                    StructField("_batch", LongType())])
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*fields).distinct().withColumn("_bucket", output.bucket()).persist()
@@ -79,7 +87,7 @@ def start_transition_stream(history_stream: DataFrame, target: str, checkpoint:
                   .partitionBy("_bucket", "_batch").parquet(versions_path))
             touched_buckets = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
             touched = batch.select("order_id").distinct()
-            versions = (spark.read.parquet(versions_path)
+            versions = (spark.read.schema(versions_schema).parquet(versions_path)
                         .filter(F.col("_bucket").isin(touched_buckets)).select(*fields)
                         .join(touched, "order_id", "left_semi"))
             rows = _transitions_of(versions)
@@ -143,14 +151,14 @@ def current_flags(spark: SparkSession, events_path: str | None, outliers_path: s
     """Current flags: the newest event per order when it is set, plus every outlier row."""
     parts = []
     if events_path:
-        events = spark.read.parquet(events_path)
+        events = spark.read.schema(FLAG_EVENTS_SCHEMA).parquet(events_path)
         newest = events.groupBy("order_id").agg(
             F.max(F.struct("_batch", "flagged", "updated_at")).alias("_e"))
         parts.append(newest.filter(F.col("_e.flagged")).select(
             F.lit("backdated").alias("flag"), "order_id",
             F.lit(None).cast("int").alias("order_item_id"), F.col("_e.updated_at").alias("updated_at")))
     if outliers_path:
-        outliers = spark.read.parquet(outliers_path)
+        outliers = spark.read.schema(OUTLIER_FLAGS_SCHEMA).parquet(outliers_path)
         parts.append(outliers.select(F.lit("outlier_price").alias("flag"), "order_id",
                                      "order_item_id", "updated_at"))
     out = parts[0]
