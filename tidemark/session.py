@@ -48,7 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory of the session.
 
     Uses ``spark.checkpoint.dir`` (or a directory already set on the context).
-    Only when neither exists, as in a local session, is one created.
+    When neither exists a local session gets a temporary folder; on a cluster
+    a machine-local folder would lose data with its executor, so the setting
+    is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         configured = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
