@@ -119,9 +119,11 @@ class BucketedTable:
         if marker is None:
             return []
         wanted = None if buckets is None else {str(b) for b in buckets}
-        paths = [f"{self.root}/_versions/{v}/_bucket={b}" for b, v in sorted(marker["buckets"].items())
-                 if wanted is None or b in wanted]
-        return [p for p in paths if fs.exists(self.spark, p)]
+        chosen = {b: v for b, v in marker["buckets"].items() if wanted is None or b in wanted}
+        written = {v: set(fs.list_names(self.spark, f"{self.root}/_versions/{v}"))
+                   for v in set(chosen.values())}
+        return [f"{self.root}/_versions/{v}/_bucket={b}" for b, v in sorted(chosen.items())
+                if f"_bucket={b}" in written[v]]
 
     def read(self, buckets=None) -> DataFrame:
         """Current rows (of the given buckets only, when named)."""

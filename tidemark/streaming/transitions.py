@@ -82,7 +82,7 @@ def start_transition_stream(history_stream: DataFrame, target: str, checkpoint:
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*fields).distinct().withColumn("_bucket", output.bucket()).persist()
         try:
-            (batch.withColumn("_batch", F.lit(batch_id))
+            (batch.withColumn("_batch", F.lit(batch_id)).repartition("_bucket")
                   .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                   .partitionBy("_bucket", "_batch").parquet(versions_path))
             touched_buckets = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
