@@ -25,6 +25,7 @@ from tidemark.session import scratch_dir
 from tidemark.sources.catalog import Catalog
 from tidemark.sources.tables import read_table
 from tidemark.specs import ORDER_COLUMNS, SOURCE_TABLES
+from tidemark.streaming.replicate import history_schema
 
 
 def run_once(spark: SparkSession, sources: dict[str, DataFrame], root: str, run_id: str,
@@ -33,7 +34,8 @@ def run_once(spark: SparkSession, sources: dict[str, DataFrame], root: str, run_
     store_root = f"{root}/history"
     sync_report = sync_tables(spark, sources, store_root, run_id, run_time)
     store = HistoryStore(spark, store_root)
-    current = {n: latest_state(store.read(n), SOURCE_TABLES[n].key or SOURCE_TABLES[n].columns,
+    current = {n: latest_state(store.read(n, history_schema(SOURCE_TABLES[n].schema)),
+                               SOURCE_TABLES[n].key or SOURCE_TABLES[n].columns,
                                VERSION_ORDER, SOURCE_TABLES[n].columns)
                for n in ("shop_orders", "customers", "products", "sellers")}
     orders = current["shop_orders"].select(*ORDER_COLUMNS)

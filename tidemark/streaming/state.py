@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 from tidemark.operators.history import latest_state
 from tidemark.operators.orders import order_totals
 from tidemark.sources.catalog import BucketedTable
+from tidemark.streaming.replicate import with_trigger
 
 DEFAULT_BUCKETS = 64
 
 
 def start_latest_state_upsert(stream: DataFrame, state_root: str, checkpoint: str, keys, order_by,
-                              columns, name: str = "latest_state", buckets: int = DEFAULT_BUCKETS):
+                              columns, name: str = "latest_state", buckets: int = DEFAULT_BUCKETS,
+                              processing_time: str | None = None):
     """Upsert each micro-batch into a state table holding the newest version per key.
 
     ``order_by`` decides which version is newer (e.g. cursor, load time, load
@@ -40,13 +42,15 @@ def start_latest_state_upsert(stream: DataFrame, state_root: str, checkpoint: st
                     lambda current, changes: latest_state(current.unionByName(changes), keys,
                                                           order_by, kept))
 
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).queryName(f"{name}_{uuid.uuid4().hex[:6]}").start())
+    writer = (stream.writeStream.foreachBatch(merge)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).queryName(
+        f"{name}_{uuid.uuid4().hex[:6]}").start()
 
 
 def start_running_totals(stream: DataFrame, state_root: str, checkpoint: str,
                          key: str = "order_id", name: str = "order_totals",
-                         buckets: int = DEFAULT_BUCKETS):
+                         buckets: int = DEFAULT_BUCKETS, processing_time: str | None = None):
     """Running per-order item totals from a stream of item rows.
 
     The aggregation state lives in Spark's checkpointed state store; in update
@@ -60,9 +64,10 @@ def start_running_totals(stream: DataFrame, state_root: str, checkpoint: str,
         table.merge(changed, lambda current, changes: current.join(changes.select(key), key, "left_anti")
                     .unionByName(changes))
 
-    return (totals.writeStream.outputMode("update").foreachBatch(replace)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .queryName(f"{name}_{uuid.uuid4().hex[:6]}").start())
+    writer = (totals.writeStream.outputMode("update").foreachBatch(replace)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).queryName(
+        f"{name}_{uuid.uuid4().hex[:6]}").start()
 
 
 def read_state(spark: SparkSession, state_root: str, keys, schema) -> DataFrame:

@@ -31,6 +31,7 @@ from tidemark.functions.status import change_direction
 from tidemark.functions.timefn import hours
 from tidemark.operators.sequence import previous_row
 from tidemark.sources.catalog import BucketedTable
+from tidemark.streaming.replicate import with_trigger
 from tidemark.specs import ORDER_COLUMNS
 
 # Version fields in the order used to sort versions: cursor, first load, then the rest.
@@ -63,7 +64,7 @@ TRANSITIONS_SCHEMA = StructType([
 
 
 def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str,
-                            buckets: int = 64):
+                            buckets: int = 64, processing_time: str | None = None):
     """Maintain the status transitions of every order from a stream of history rows.
 
     ``target`` holds the versions table (``<target>/versions``, partitioned by
@@ -96,9 +97,10 @@ def start_transition_stream(history_stream: DataFrame, target: str, checkpoint:
         finally:
             batch.unpersist()
 
-    return (history_stream.writeStream.foreachBatch(replace)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .queryName(f"transitions_{uuid.uuid4().hex[:6]}").start())
+    writer = (history_stream.writeStream.foreachBatch(replace)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).queryName(
+        f"transitions_{uuid.uuid4().hex[:6]}").start()
 
 
 def read_transitions(spark: SparkSession, target: str) -> DataFrame:
@@ -106,7 +108,8 @@ def read_transitions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_backdated_stream(history_stream: DataFrame, events_path: str, checkpoint: str,
-                           initial_load_id: str, max_lag_hours: int = 48):
+                           initial_load_id: str, max_lag_hours: int = 48,
+                           processing_time: str | None = None):
     """Append the current backdated flag of every order touched by a micro-batch.
 
     An order is flagged when it is absent from the initial load and its first
@@ -127,13 +130,14 @@ def start_backdated_stream(history_stream: DataFrame, events_path: str, checkpoi
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("_batch").parquet(events_path))
 
-    return (state.writeStream.outputMode("update").foreachBatch(append)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .queryName(f"backdated_{uuid.uuid4().hex[:6]}").start())
+    writer = (state.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).queryName(
+        f"backdated_{uuid.uuid4().hex[:6]}").start()
 
 
 def start_outlier_stream(items_stream: DataFrame, flags_path: str, checkpoint: str,
-                         threshold: str = "5000.00"):
+                         threshold: str = "5000.00", processing_time: str | None = None):
     """Append item rows priced at or above ``threshold`` as they arrive (stateless)."""
     flagged = items_stream.filter(F.col("price") >= F.lit(threshold).cast("decimal(10,2)"))
 
@@ -142,8 +146,10 @@ def start_outlier_stream(items_stream: DataFrame, flags_path: str, checkpoint: s
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("_batch").parquet(flags_path))
 
-    return (flagged.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).queryName(f"outliers_{uuid.uuid4().hex[:6]}").start())
+    writer = (flagged.writeStream.foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time).queryName(
+        f"outliers_{uuid.uuid4().hex[:6]}").start()
 
 
 def current_flags(spark: SparkSession, events_path: str | None, outliers_path: str | None
