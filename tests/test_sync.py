@@ -58,3 +58,16 @@ def test_strict_insert_raises_and_lenient_insert_reports(spark):
     assert sorted(r["order_id"] for r in new.collect()) == ["o1", "o3", "o4"]
     with pytest.raises(ValueError):
         insert_rows(table, batch, ["order_id"], parents, strict=True)
+
+
+def test_scheduled_run_twice_loads_nothing_new(spark, sf001, tmp_path):
+    from tidemark.plans.scheduled import scheduled_end_to_end_run
+
+    root = str(tmp_path / "scheduled")
+    first = {r["output"]: r["rows"] for r in scheduled_end_to_end_run(spark, sf001, root, "run-1").collect()}
+    second = {r["output"]: r["rows"] for r in scheduled_end_to_end_run(
+        spark, sf001, root, "run-2", T(2024, 4, 2)).collect()}
+    assert set(first) == set(second) and first["current_orders"] == second["current_orders"] > 0
+    loads = HistoryStore(spark, f"{root}/history").commits()
+    assert [c["load_id"] for c in loads] == ["run-1", "run-2"]
+    assert all(info["rows"] == 0 for info in loads[1]["tables"].values())
