@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: constraints, history, mutations, numbering, profiles, audits."""

@@ -1,0 +1 @@
+"""Structured Streaming: replication of arriving files, keyed state, transitions and flags."""
