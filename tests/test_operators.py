@@ -311,3 +311,29 @@ def test_durations_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(60908 * 1_000_000, 16), (((2616 * 24) * 3600 + 1800) * 1_000_000, 2616 * 24)]
+
+
+def test_lifecycle_reports_created_order_with_delivery_date(spark):
+    orders = spark.createDataFrame(
+        [("o1", "created", T(2018, 1, 1), T(2018, 1, 1, 0, 30), None, T(2018, 1, 9), T(2018, 1, 20)),
+         ("o2", "delivered", T(2018, 1, 1), T(2018, 1, 1, 0, 30), T(2018, 1, 3), T(2018, 1, 6),
+          T(2018, 1, 20))],
+        "order_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
+    items = spark.createDataFrame([("o2", T(2018, 1, 5)), ("o9", T(2000, 1, 1))],
+                                  "order_id string, shipping_limit_date timestamp_ntz")
+    reviews = spark.createDataFrame([("o2", T(2018, 1, 8), T(2018, 1, 20))],
+                                    "order_id string, review_creation_date timestamp_ntz, "
+                                    "review_answer_timestamp timestamp_ntz")
+    found = {tuple(r) for r in audit.check_lifecycle(orders, items, reviews).collect()}
+    assert found == {("o1", "delivery_status"), ("o2", "review_lag")}
+
+
+def test_status_longer_than_twenty_characters_is_too_long(spark):
+    spec = TableSpec(name="shop_orders", schema=_sub_schema(SHOP_ORDERS, ["order_id", "order_status"]),
+                     key=("order_id",), lengths={"order_status": 20})
+    text = spark.createDataFrame([("o1", "x" * 20), ("o2", "y" * 21), ("o3", "é" * 20)],
+                                 "order_id string, order_status string")
+    _, violations = constraints.conform_types(text, spec)
+    assert [(r["row_key"], r["problem"]) for r in violations.collect()] == [("o2", "too_long")]
