@@ -494,3 +494,88 @@ SELECT z AS geolocation_zip_code_prefix, rows, outside_rows, lat_all, lng_all, l
            * pow(sin((radians(lng_inside) - radians(lng_all)) / 2), 2))) AS shift_km
 FROM g WHERE outside_rows > 0
 """
+
+
+def month_index(ts):
+    """Months since year 0 of a timestamp's calendar month (for month arithmetic)."""
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons grouped by the month of their first purchase, and how many buy again later.
+
+    One row per (cohort_month, months_since) with at least one active person:
+    persons active in that month, the cohort's size and their ratio.  A
+    person is a customer_unique_id; orders of unknown customers belong to
+    none.  Every step aggregates before it joins: distinct (person, month)
+    pairs, then one cohort row per person.
+    """
+    persons = read_table(spark, data_dir, "customers").select("customer_id", "customer_unique_id").distinct()
+    orders = read_table(spark, data_dir, "shop_orders").select(
+        "customer_id", month_index(F.col("order_purchase_timestamp")).alias("_m"))
+    active = orders.join(persons, "customer_id").select("customer_unique_id", "_m").distinct()
+    cohorts = active.groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
+    sized = cohorts.groupBy("_c").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (active.join(cohorts, "customer_unique_id")
+                    .groupBy("_c", (F.col("_m") - F.col("_c")).alias("months_since"))
+                    .agg(F.count(F.lit(1)).alias("persons")))
+    month = F.make_date((F.col("_c") / 12).cast("int"), (F.col("_c") % 12 + 1).cast("int"), F.lit(1))
+    return (counts.join(sized, "_c")
+                  .select(month.alias("cohort_month"), F.col("months_since").cast("int"), "persons",
+                          "cohort_size",
+                          (F.col("persons") / F.col("cohort_size")).cast("double").alias("retention")))
+
+
+MONTHLY_COHORT_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, customer_unique_id FROM customers),
+a AS (SELECT DISTINCT p.customer_unique_id AS u,
+             year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp) - 1 AS m
+      FROM shop_orders o JOIN p USING (customer_id)),
+c AS (SELECT u, min(m) AS c FROM a GROUP BY u),
+s AS (SELECT c, count(*) AS cohort_size FROM c GROUP BY c),
+k AS (SELECT c.c, a.m - c.c AS months_since, count(*) AS persons FROM a JOIN c USING (u) GROUP BY 1, 2)
+SELECT make_date(CAST(k.c // 12 AS INTEGER), CAST(k.c % 12 + 1 AS INTEGER), 1) AS cohort_month,
+       CAST(months_since AS INTEGER) AS months_since, persons, cohort_size,
+       persons::DOUBLE / cohort_size AS retention
+FROM k JOIN s USING (c)
+"""
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: delivered orders containing its items, late ones, late share, mean days.
+
+    Orders count once per seller however many of its items they hold
+    (distinct (seller, order) pairs, reduced map-side); the join is on
+    order_id, so the hot seller does not skew it.
+    """
+    pairs = (read_table(spark, data_dir, "order_items").filter(F.col("seller_id").isNotNull())
+             .select("seller_id", "order_id").distinct())
+    delivered = (read_table(spark, data_dir, "shop_orders")
+                 .filter((F.col("order_status") == "delivered")
+                         & F.col("order_delivered_customer_date").isNotNull())
+                 .select("order_id", "order_purchase_timestamp", "order_delivered_customer_date",
+                         "order_estimated_delivery_date"))
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    days = seconds_between(F.col("order_purchase_timestamp"),
+                           F.col("order_delivered_customer_date")) / F.lit(86400.0)
+    return (pairs.join(delivered, "order_id")
+                 .groupBy("seller_id")
+                 .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                      F.count_if(F.coalesce(late, F.lit(False))).alias("late_orders"),
+                      F.avg(days).alias("mean_days"))
+                 .withColumn("late_share", (F.col("late_orders") / F.col("delivered_orders")).cast("double"))
+                 .select("seller_id", "delivered_orders", "late_orders", "late_share", "mean_days"))
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = """
+WITH p AS (SELECT DISTINCT seller_id, order_id FROM order_items WHERE seller_id IS NOT NULL),
+o AS (SELECT * FROM shop_orders
+      WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       (count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date))::DOUBLE
+         / count(*) AS late_share,
+       avg((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0)
+         AS mean_days
+FROM p JOIN o USING (order_id) GROUP BY seller_id
+"""
