@@ -41,7 +41,8 @@ def _single_partition_inputs(plan: str):
     lines = plan.splitlines()
     found = []
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
+        # A ReusedExchange only points at an exchange that is checked where it is defined.
+        if "Exchange SinglePartition" in line and "ReusedExchange" not in line:
             depth = len(line) - len(line.lstrip(" :+-"))
             below = []
             for other in lines[i + 1:]:

@@ -75,3 +75,30 @@ def assert_counts_ok(report: DataFrame) -> None:
     bad = [r["table_name"] for r in report.filter(F.col("verdict") != "ok").select("table_name").collect()]
     if bad:
         raise CountMismatch(f"row counts differ for: {', '.join(sorted(bad))}")
+
+
+def _violation_sql(specs: dict[str, TableSpec]) -> str:
+    """SQL counting violating rows per (table, rule), as ``violation_counts`` does."""
+    parts = []
+    for name, spec in specs.items():
+        for c in dict.fromkeys([*spec.key, *spec.required]):
+            parts.append(f"SELECT '{name}', 'not_null:{c}', count(*) FROM {name} WHERE {c} IS NULL")
+        for c, n in spec.lengths.items():
+            parts.append(f"SELECT '{name}', 'length:{c}', count(*) FROM {name} WHERE length({c}) > {n}")
+        for rule, predicate in spec.checks.items():
+            parts.append(f"SELECT '{name}', 'check:{rule}', count(*) FROM {name} WHERE NOT ({predicate})")
+        if spec.key:
+            keys = ", ".join(spec.key)
+            nulls = " OR ".join(f"{k} IS NULL" for k in spec.key)
+            parts.append(f"SELECT '{name}', 'primary_key', coalesce(sum(n), 0) FROM "
+                         f"(SELECT count(*) AS n FROM {name} GROUP BY {keys} HAVING count(*) > 1 OR {nulls})")
+        for fk in spec.foreign_keys:
+            c, pc = fk.columns[0], fk.parent_columns[0]
+            parts.append(f"SELECT '{name}', 'foreign_key:{c}', count(*) FROM {name} WHERE {c} IS NOT NULL "
+                         f"AND {c} NOT IN (SELECT {pc} FROM {fk.parent} WHERE {pc} IS NOT NULL)")
+    union = "\nUNION ALL\n".join(parts)
+    return (f"SELECT table_name, rule, CAST(violating_rows AS BIGINT) AS violating_rows FROM (\n{union}\n)"
+            f" AS v(table_name, rule, violating_rows) WHERE violating_rows > 0")
+
+
+SEED_VALIDATION_SQL = _violation_sql(SOURCE_TABLES)
