@@ -349,3 +349,68 @@ __all__ = ["backdated_orders", "price_outliers", "lifecycle_violations", "freigh
            "payment_reconciliation", "review_coverage_by_status", "status_transitions",
            "load_summary", "history_source_reconciliation", "history_duplicate_rows",
            "late_history_rows", "anomaly_rates_vs_expected", "daily_quality_dashboard"]
+
+
+LOAD_SUMMARY_SQL = """
+WITH loads AS (SELECT _load_id, min(_load_time) AS t, count(*) AS rows FROM order_history GROUP BY 1),
+r AS (SELECT _load_id, rows, row_number() OVER (ORDER BY t, _load_id) AS rk FROM loads),
+per AS (
+  SELECT h.order_id, r.rk, r._load_id,
+         max(strftime(h.updated_at, '%Y-%m-%d %H:%M:%S.%f') || '|' || h.order_status) AS last_key,
+         min(strftime(h.updated_at, '%Y-%m-%d %H:%M:%S.%f') || '|'
+             || strftime(h.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S.%f')) AS first_key
+  FROM order_history h JOIN r USING (_load_id) GROUP BY 1, 2, 3),
+w AS (
+  SELECT *, min(rk) OVER (PARTITION BY order_id) AS first_rk,
+         max(last_key) OVER (PARTITION BY order_id ORDER BY rk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS prev_key
+  FROM per),
+x AS (
+  SELECT _load_id, rk = first_rk AS is_new,
+         CAST(split_part(first_key, '|', 1) AS TIMESTAMP) AS fu, CAST(split_part(first_key, '|', 2) AS TIMESTAMP) AS fp,
+         rk, split_part(prev_key, '|', 2) AS ps, split_part(last_key, '|', 2) AS ls
+  FROM w),
+y AS (
+  SELECT _load_id,
+    count(*) FILTER (WHERE is_new) AS new_orders,
+    count(*) FILTER (WHERE NOT is_new) AS changed_orders,
+    count(*) FILTER (WHERE is_new AND rk > 1 AND fu > fp + INTERVAL 48 HOUR) AS backdated,
+    count(*) FILTER (WHERE NOT is_new AND ps <> ls AND (ps IN ('canceled', 'unavailable') OR
+      (CASE ls WHEN 'created' THEN 1 WHEN 'approved' THEN 2 WHEN 'invoiced' THEN 3 WHEN 'processing' THEN 4
+               WHEN 'shipped' THEN 5 WHEN 'delivered' THEN 6 END) <
+      (CASE ps WHEN 'created' THEN 1 WHEN 'approved' THEN 2 WHEN 'invoiced' THEN 3 WHEN 'processing' THEN 4
+               WHEN 'shipped' THEN 5 WHEN 'delivered' THEN 6 END))) AS backward
+  FROM x GROUP BY 1)
+SELECT r._load_id, CAST(r.rows AS BIGINT) AS rows, coalesce(new_orders, 0) AS new_orders,
+       coalesce(changed_orders, 0) AS changed_orders, coalesce(backdated, 0) AS backdated,
+       coalesce(backward, 0) AS backward
+FROM r LEFT JOIN y USING (_load_id)
+"""
+
+
+HISTORY_SOURCE_RECONCILIATION_SQL = """
+WITH h AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+           order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+           updated_at,
+           row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, _load_time DESC,
+             _load_id DESC, customer_id DESC, order_status DESC, order_purchase_timestamp DESC,
+             order_approved_at DESC, order_delivered_carrier_date DESC,
+             order_delivered_customer_date DESC, order_estimated_delivery_date DESC) AS rn
+    FROM order_history) WHERE rn = 1)
+SELECT coalesce(s.order_id, h.order_id) AS order_id,
+  CASE WHEN h.order_id IS NULL THEN 'source_only'
+       WHEN s.order_id IS NULL THEN 'history_only'
+       WHEN s.customer_id IS NOT DISTINCT FROM h.customer_id
+        AND s.order_status IS NOT DISTINCT FROM h.order_status
+        AND s.order_purchase_timestamp IS NOT DISTINCT FROM h.order_purchase_timestamp
+        AND s.order_approved_at IS NOT DISTINCT FROM h.order_approved_at
+        AND s.order_delivered_carrier_date IS NOT DISTINCT FROM h.order_delivered_carrier_date
+        AND s.order_delivered_customer_date IS NOT DISTINCT FROM h.order_delivered_customer_date
+        AND s.order_estimated_delivery_date IS NOT DISTINCT FROM h.order_estimated_delivery_date
+        AND s.updated_at IS NOT DISTINCT FROM h.updated_at THEN 'same'
+       ELSE 'changed' END AS verdict,
+  s.updated_at AS source_updated_at, h.updated_at AS history_updated_at
+FROM shop_orders s FULL OUTER JOIN h ON s.order_id = h.order_id
+"""

@@ -184,3 +184,10 @@ SELECT 'order_status' AS quantity, value, rows, rows / (SELECT sum(rows) FROM c)
        (rows / (SELECT sum(rows) FROM c)::DOUBLE - expected_share)::DOUBLE AS difference
 FROM j
 """
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"(count(*) FILTER (WHERE {c} IS NULL))::DOUBLE / count(*) AS null_rate FROM {t}"
+    for t, spec in SOURCE_TABLES.items() for c in spec.columns)

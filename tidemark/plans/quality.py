@@ -291,3 +291,11 @@ FROM (SELECT {c}, n, {"lower" if k == "city" else "upper"}(trim(regexp_replace(t
 GROUP BY canonical
 HAVING count(*) > 1 OR sum(CASE WHEN {c} <> canonical THEN n ELSE 0 END) > 0"""
     for t, c, k in PLACE_COLUMNS)
+
+
+MISSING_REQUIRED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, "
+    + (" || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in spec.key)
+       if spec.key else "CAST(NULL AS VARCHAR)")
+    + f" AS row_key, '{c}' AS column_name FROM {name} WHERE {c} IS NULL"
+    for name, spec in SOURCE_TABLES.items() for c in dict.fromkeys([*spec.key, *spec.required]))
