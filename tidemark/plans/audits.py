@@ -414,3 +414,49 @@ SELECT coalesce(s.order_id, h.order_id) AS order_id,
   s.updated_at AS source_updated_at, h.updated_at AS history_updated_at
 FROM shop_orders s FULL OUTER JOIN h ON s.order_id = h.order_id
 """
+
+
+DAILY_QUALITY_DASHBOARD_SQL = """
+WITH t0 AS (SELECT updated_at AS t0 FROM shop_orders GROUP BY 1 ORDER BY count(*) DESC, updated_at LIMIT 1),
+b AS (""" + BACKDATED_ORDERS_SQL + """),
+parts AS (
+  SELECT CAST(updated_at AS DATE) AS day, 1 AS orders, 0 AS backdated, 0 AS items, 0 AS outlier_items,
+         0 AS reviews, 0 AS missing_scores
+  FROM shop_orders WHERE updated_at <> (SELECT t0 FROM t0)
+  UNION ALL
+  SELECT CAST(first_updated_at AS DATE), 0, 1, 0, 0, 0, 0 FROM b WHERE first_updated_at <> (SELECT t0 FROM t0)
+  UNION ALL
+  SELECT CAST(updated_at AS DATE), 0, 0, 1, CASE WHEN price >= 5000 THEN 1 ELSE 0 END, 0, 0
+  FROM order_items WHERE updated_at <> (SELECT t0 FROM t0)
+  UNION ALL
+  SELECT CAST(updated_at AS DATE), 0, 0, 0, 0, 1, CASE WHEN review_score IS NULL THEN 1 ELSE 0 END
+  FROM order_reviews WHERE updated_at <> (SELECT t0 FROM t0))
+SELECT day, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(backdated) AS BIGINT) AS backdated,
+       CAST(sum(items) AS BIGINT) AS items, CAST(sum(outlier_items) AS BIGINT) AS outlier_items,
+       CAST(sum(reviews) AS BIGINT) AS reviews, CAST(sum(missing_scores) AS BIGINT) AS missing_scores
+FROM parts GROUP BY day
+"""
+
+
+ANOMALY_RATES_VS_EXPECTED_SQL = """
+WITH first_load AS (SELECT _load_id FROM order_history ORDER BY _load_time, _load_id LIMIT 1),
+initial AS (SELECT DISTINCT order_id FROM order_history WHERE _load_id IN (SELECT _load_id FROM first_load)),
+judged AS (SELECT order_id FROM order_history UNION SELECT order_id FROM shop_orders
+           EXCEPT SELECT order_id FROM initial),
+b AS (""" + BACKDATED_ORDERS_SQL + """),
+t AS (""" + STATUS_TRANSITIONS_SQL + """),
+r AS (
+  SELECT 'backdated' AS anomaly, (SELECT count(*) FROM b) AS flagged, (SELECT count(*) FROM judged) AS base,
+         0.05 AS expected_rate
+  UNION ALL
+  SELECT 'missing_score', count(*) FILTER (WHERE review_score IS NULL), count(*), 0.02
+  FROM order_reviews WHERE updated_at <> TIMESTAMP '2024-03-01 02:14:07'
+  UNION ALL
+  SELECT 'outlier_price', count(*) FILTER (WHERE price >= 5000), count(*), 0.01
+  FROM order_items WHERE updated_at <> TIMESTAMP '2024-03-01 02:14:07'
+  UNION ALL
+  SELECT 'backward_status', count(*) FILTER (WHERE direction = 'backward'), count(*), 0.01 FROM t)
+SELECT anomaly, CAST(flagged AS BIGINT) AS flagged, CAST(base AS BIGINT) AS base,
+       CASE WHEN base > 0 THEN flagged::DOUBLE / base END AS rate, expected_rate::DOUBLE AS expected_rate
+FROM r
+"""

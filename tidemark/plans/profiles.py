@@ -191,3 +191,31 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
     f"(count(*) FILTER (WHERE {c} IS NULL))::DOUBLE / count(*) AS null_rate FROM {t}"
     for t, spec in SOURCE_TABLES.items() for c in spec.columns)
+
+
+def _distribution_sql(quantity: str, counts_sql: str, weights: dict) -> str:
+    values = ", ".join(f"('{k}', {float(v)})" for k, v in weights.items())
+    return f"""SELECT '{quantity}' AS quantity, coalesce(c.value, e.value) AS value,
+       CAST(coalesce(c.rows, 0) AS BIGINT) AS rows,
+       coalesce(c.rows, 0)::DOUBLE / (SELECT sum(rows) FROM ({counts_sql})) AS share,
+       coalesce(e.w / (SELECT sum(w) FROM (VALUES {values}) t(value, w)), 0)::DOUBLE AS expected_share,
+       (coalesce(c.rows, 0)::DOUBLE / (SELECT sum(rows) FROM ({counts_sql}))
+        - coalesce(e.w / (SELECT sum(w) FROM (VALUES {values}) t(value, w)), 0))::DOUBLE AS difference
+FROM ({counts_sql}) c FULL OUTER JOIN (VALUES {values}) e(value, w) ON c.value = e.value"""
+
+
+REVIEW_SCORE_DISTRIBUTION_SQL = _distribution_sql(
+    "review_score",
+    "SELECT coalesce(CAST(review_score AS VARCHAR), 'NULL') AS value, count(*) AS rows "
+    "FROM order_reviews GROUP BY 1", REVIEW_SCORE_WEIGHTS)
+
+PAYMENT_MIX_DISTRIBUTION_SQL = "\nUNION ALL\n".join([
+    _distribution_sql("payment_type", "SELECT payment_type AS value, count(*) AS rows "
+                      "FROM order_payments GROUP BY 1", PAYMENT_TYPE_WEIGHTS),
+    _distribution_sql("installments", "SELECT CAST(payment_installments AS VARCHAR) AS value, "
+                      "count(*) AS rows FROM order_payments WHERE payment_type = 'credit_card' "
+                      "GROUP BY 1", INSTALLMENT_WEIGHTS),
+    _distribution_sql("payments_per_order", "SELECT CAST(n AS VARCHAR) AS value, count(*) AS rows "
+                      "FROM (SELECT order_id, count(*) AS n FROM order_payments GROUP BY 1) GROUP BY 1",
+                      PAYMENTS_PER_ORDER_WEIGHTS),
+])
