@@ -579,3 +579,10 @@ SELECT seller_id, count(*) AS delivered_orders,
          AS mean_days
 FROM p JOIN o USING (order_id) GROUP BY seller_id
 """
+
+
+STAMP_CURSOR_ON_LOAD_SQL = """
+SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state,
+       TIMESTAMP '2024-04-01 00:00:00' AS updated_at
+FROM geolocation
+"""
