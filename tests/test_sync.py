@@ -71,3 +71,22 @@ def test_scheduled_run_twice_loads_nothing_new(spark, sf001, tmp_path):
     loads = HistoryStore(spark, f"{root}/history").commits()
     assert [c["load_id"] for c in loads] == ["run-1", "run-2"]
     assert all(info["rows"] == 0 for info in loads[1]["tables"].values())
+
+
+def test_latest_state_of_the_history_equals_the_source(spark, sf001, tmp_path):
+    from tidemark.operators.history import latest_state
+    from tidemark.plans.history import VERSION_ORDER, apply_status_batch
+    from tidemark.sources.tables import read_table
+    from tidemark.specs import ORDER_COLUMNS
+
+    root = str(tmp_path / "history")
+    orders = read_table(spark, sf001, "shop_orders")
+    sync_tables(spark, {"shop_orders": orders}, root, "r1", T(2024, 4, 1, 1))
+    changed, _ = apply_status_batch(orders, read_table(spark, sf001, "order_status_updates"))
+    staged = str(tmp_path / "changed")
+    changed.write.parquet(staged)
+    source = spark.read.schema(orders.schema).parquet(staged)
+    sync_tables(spark, {"shop_orders": source}, root, "r2", T(2024, 4, 1, 7))
+    history = HistoryStore(spark, root).read("shop_orders")
+    state = latest_state(history, ["order_id"], VERSION_ORDER, ORDER_COLUMNS)
+    assert state.exceptAll(source).count() == 0 and source.exceptAll(state).count() == 0
