@@ -5,7 +5,8 @@ tables into a new version folder and then creates one small commit marker.
 Readers only follow committed markers, so unpublished or half-written
 versions stay invisible, the previous version stays readable after a
 failure, and a set of tables is always seen from one version.  Markers are
-only ever created, never overwritten; the newest one wins.
+only ever created, never overwritten; the newest one wins.  One writer per
+root is assumed (concurrent publishers would each win in turn).
 
 Layout under ``root``::
 
@@ -27,6 +28,14 @@ from pyspark.sql import functions as F
 from tidemark.sources import fs
 
 
+def newest_marker(spark: SparkSession, root: str) -> dict | None:
+    """The newest commit marker under ``<root>/_commits`` (names sort by creation), or None."""
+    names = [n for n in fs.list_names(spark, f"{root}/_commits") if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(fs.read_text(spark, f"{root}/_commits/{names[-1]}"))
+
+
 class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -65,10 +74,7 @@ class Catalog:
 
     def current(self) -> dict | None:
         """The newest commit marker, or None if nothing was ever published."""
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/_commits") if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}"))
+        return newest_marker(self.spark, self.root)
 
     def read(self, name: str, schema=None) -> DataFrame:
         """Read a table of the current version."""
@@ -109,10 +115,7 @@ class BucketedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _marker(self) -> dict | None:
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/_commits") if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}"))
+        return newest_marker(self.spark, self.root)
 
     def _paths(self, buckets=None) -> list[str]:
         marker = self._marker()
