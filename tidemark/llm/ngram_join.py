@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -39,6 +39,7 @@ FREQUENT_SHINGLES = 1 << 18
 DIRECT_ROWS = 64
 BLOCK_ROWS = 128
 BLOCK_COLUMNS = 1 << 14
+FILTER_VALUES = 1 << 20
 
 
 def _frequent_counts(size: int):
@@ -193,25 +194,45 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity_percen
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, shingle_words))
     profiles = docs.mapInArrow(_profiles(shingle_words, similarity_percent, frequent),
                                "doc_id long, n_shingles long, set_id long, head array<long>").checkpoint()
-    sets = (profiles.filter("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"),
-                 F.first("n_shingles").alias("n"), F.first("head").alias("head")))
-    columns = sets.select("set_id", "n", "copies", F.posexplode("head").alias("place", "shingle"))
-    shared = (columns.join(columns.groupBy("shingle").agg(F.count("*").alias("width")).filter("width > 1"), "shingle")
-              .checkpoint())
+    filled = profiles.filter("n_shingles > 0")
+    sets = (filled.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"),
+                                         F.first("n_shingles").alias("n")).checkpoint())
+    shared = _shared_columns(filled.groupBy("set_id").agg(F.first("head").alias("head")), sets).checkpoint()
     rows = _row_blocks(shared)
     pairs_of_blocks = _block_pairs(shared, rows)
     pairs = _direct_pairs(shared, rows, pairs_of_blocks, similarity_percent).checkpoint()
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(rows.select("set_id")).distinct()
               .join(sets.select("set_id", "first_doc"), "set_id").select("first_doc").distinct())
-    vectors = (docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_doc"]), "left_semi").select("text")
-               .mapInArrow(_vectors(shingle_words), "set_id long, shingles binary").dropDuplicates(["set_id"])
-               .checkpoint())
+    vectors = (_only(docs, wanted).select("text")
+               .mapInArrow(_vectors(shingle_words), "set_id long, shingles binary").dropDuplicates(["set_id"]))
     links = (_count_pairs(pairs, vectors, similarity_percent)
              .unionByName(_count_blocks(rows, pairs_of_blocks, vectors, similarity_percent)).checkpoint())
     return _describe(profiles, sets, links)
 
 
+def _shared_columns(heads: DataFrame, sets: DataFrame) -> DataFrame:
+    """Proposing columns with at least two rows: shingle, width, place, and the row's set."""
+    columns = heads.select("set_id", F.posexplode("head").alias("place", "shingle")).repartition("shingle")
+    # Both uses of the columns need the same fields, so Spark shuffles them once.
+    widths = (columns.groupBy("shingle").agg(F.count("*").alias("width"), F.min("set_id").alias("low"),
+                                             F.max("set_id").alias("high"), F.max("place").alias("last"))
+              .filter("low < high and last >= 0").select("shingle", "width"))
+    return columns.join(widths, "shingle").join(sets.select("set_id", "n", "copies"), "set_id")
+
+
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``wanted``.
+
+    A table of at most ``FILTER_VALUES`` hash values is sent to all tasks
+    first, so that few unwanted texts are shuffled.
+    """
+    def value(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(FILTER_VALUES))
+    likely = docs.join(F.broadcast(wanted.select(value("first_doc").alias("value")).distinct()),
+                       value("doc_id") == F.col("value"), "left_semi")
+    return likely.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc")), "left_semi")
+
+
 def _row_blocks(shared: DataFrame) -> DataFrame:
     """Row block of each set that stands in a wide column: sets of one column stay close."""
     wide = shared.filter(F.col("width") > DIRECT_ROWS)
