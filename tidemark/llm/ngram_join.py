@@ -35,21 +35,21 @@ from tidemark.llm.shingles import shingle_sets, window_hashes
 from tidemark.llm.wordhash import U64, HashTable, words
 from tidemark.session import checkpoint_root
 
-FREQUENT_SHINGLES = 1 << 18
-DIRECT_ROWS = 64
+FREQUENT_SHINGLES = 1 << 19
+DIRECT_ROWS = 256
 BLOCK_ROWS = 128
 BLOCK_COLUMNS = 1 << 14
 FILTER_VALUES = 1 << 20
 
 
 def _frequent_counts(size: int):
-    """Per task, shingles seen at least three times among a few million."""
+    """Per task, shingles seen at least twice among a few million."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
 
         def summary() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)),
                                                pa.array(counts[often].astype(np.int64))], ["shingle", "seen"])
         for batch in batches:
@@ -67,7 +67,7 @@ def _frequent_counts(size: int):
 def frequent_shingles(docs: DataFrame, size: int, most: int = FREQUENT_SHINGLES) -> np.ndarray:
     """The most frequent shingles of all documents, at most ``most`` of them."""
     rows = (docs.select("text").mapInArrow(_frequent_counts(size), "shingle long, seen long")
-            .groupBy("shingle").agg(F.sum("seen").alias("seen")).filter("seen >= 20")
+            .groupBy("shingle").agg(F.sum("seen").alias("seen")).filter("seen >= 10")
             .orderBy(F.desc("seen"), "shingle").limit(most).select("shingle").toPandas())
     return rows["shingle"].to_numpy(np.int64).view(U64)
 
@@ -77,15 +77,20 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _profiles(size: int, percent: int, frequent):
-    """Per document: set size, set id and the ordered columns that propose pairs."""
+    """Per document: set size and id, the ordered columns that propose pairs, and the spread.
+
+    The spread counts the set's shingles in 256 equal ranges of hash values.
+    """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = HashTable(frequent.value)
         for batch in batches:
-            counts, ids, heads = [], [], []
+            counts, ids, heads, spreads = [], [], [], []
             for _, shingles in shingle_sets(batch.column("text"), size):
                 n = len(shingles)
                 counts.append(n)
                 ids.append(_set_id(shingles) if n else None)
+                spreads.append(np.minimum(np.bincount((shingles >> U64(56)).astype(np.int64), minlength=256), 255)
+                               .astype(np.uint8).tobytes())
                 late = np.zeros(n, bool)
                 late[table.find(shingles)[0]] = True
                 head = n + (-percent * n // 100) + 1 if n else 0
@@ -94,8 +99,8 @@ def _profiles(size: int, percent: int, frequent):
             values = np.concatenate(heads) if heads else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["doc_id", "n_shingles", "set_id", "head"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(spreads, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "head", "spread"])
     return profile
 
 
@@ -116,6 +121,16 @@ def _vectors(size: int):
     return vector
 
 
+def _most_shared(left: pd.Series, right: pd.Series) -> pd.Series:
+    """An upper bound on the overlap of two sets each: what their spreads have in common."""
+    if left.empty:
+        return pd.Series([], dtype="float64")
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, 256) for x in (left, right))
+    least = np.minimum(a, b)
+    # A count of 255 stands for any larger one, too.
+    return pd.Series(np.where((least == 255).any(axis=1), np.inf, least.sum(axis=1, dtype=np.int64)))
+
+
 def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     """Shared shingles of two sets each, as the length of their intersection."""
     return pd.Series([len(np.intersect1d(np.frombuffer(a, U64), np.frombuffer(b, U64), assume_unique=True))
@@ -193,14 +208,19 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, similarity_percen
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, shingle_words))
     profiles = docs.mapInArrow(_profiles(shingle_words, similarity_percent, frequent),
-                               "doc_id long, n_shingles long, set_id long, head array<long>").checkpoint()
+                               "doc_id long, n_shingles long, set_id long, head array<long>, spread binary").checkpoint()
     filled = profiles.filter("n_shingles > 0")
     sets = (filled.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"),
-                                         F.first("n_shingles").alias("n")).checkpoint())
+                                         F.first("n_shingles").alias("n"), F.first("spread").alias("spread")).checkpoint())
     shared = _shared_columns(filled.groupBy("set_id").agg(F.first("head").alias("head")), sets).checkpoint()
     rows = _row_blocks(shared)
     pairs_of_blocks = _block_pairs(shared, rows)
-    pairs = _direct_pairs(shared, rows, pairs_of_blocks, similarity_percent).checkpoint()
+    pairs = _direct_pairs(shared, rows, pairs_of_blocks, similarity_percent)
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("spread").alias(f"spread_{side}")), side)
+    most = F.pandas_udf(_most_shared, "double")("spread_a", "spread_b")
+    pairs = (pairs.filter(most * (100 + similarity_percent) >= (F.col("n_a") + F.col("n_b")) * similarity_percent)
+             .drop("spread_a", "spread_b").checkpoint())
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(rows.select("set_id")).distinct()
               .join(sets.select("set_id", "first_doc"), "set_id").select("first_doc").distinct())
     vectors = (_only(docs, wanted).select("text")
