@@ -29,7 +29,7 @@ from tidemark.llm.lattice import Lattice, normalised, vocabulary_lattice
 from tidemark.llm.wordhash import U64, HashTable, words
 from tidemark.session import checkpoint_root
 
-FREQUENT_WORDS = 1 << 19
+FREQUENT_WORDS = 1 << 18
 DISCOUNT = 0.5
 MOST_KINDS = 6
 BLOCK_BYTES = 1 << 22
@@ -184,10 +184,10 @@ def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str,
     totals = [(sums[2 * i] + n, sums[2 * i + 1] + (n > 0)) for i, n in enumerate([ends, *sizes])]
     lattice = fit_lattice(counts, vocabulary_lattice(vocabulary))
     scored = _score_words(counts, lattice, totals).checkpoint()
-    top = scored.orderBy(F.desc("seen"), "hash").limit(FREQUENT_WORDS).toPandas()
-    logp = np.array(top["logp"].tolist()).reshape(-1, kinds).T
-    frequent = spark.sparkContext.broadcast((top["hash"].to_numpy(np.int64).view(U64), top["seen"].to_numpy(np.int64),
-                                             np.ascontiguousarray(logp)))
+    top = (scored.orderBy(F.desc("seen"), "hash").limit(FREQUENT_WORDS)
+           .select("hash", "seen", *[F.get("logp", F.lit(k)).alias(f"logp_{k}") for k in range(kinds)]).toArrow())
+    columns = [column.to_numpy() for column in top.columns]
+    frequent = spark.sparkContext.broadcast((columns[0].view(U64), columns[1], columns[2:]))
     texts = (marked.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .mapInArrow(_score_texts(frequent), "doc_id long, words long, known long, logs double, "
                                                  "logp array<double>, rare array<long>")

@@ -17,13 +17,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.wordhash import U64, HashTable, Words, prefix_hashes, span_hashes, words
+from tidemark.session import checkpoint_root
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -96,28 +96,32 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(column) @ self.weights, -30, 30)))
 
 
-def _ratios(counts: pd.DataFrame) -> ToxicityModel:
-    """Kneser-Ney probabilities of both classes as log ratios."""
-    table = (counts.pivot_table(index=["event", "context", "short_event", "short_context"], columns="toxic",
-                                values="seen", aggfunc="sum", fill_value=0)
-             .reindex(columns=[0, 1], fill_value=0).reset_index())
-    into = table.groupby("short_event")["event"].transform("count")
-    shared = into / table.groupby("short_context")["event"].transform("count")
-    logs, unseen = [], []
-    for label in (0, 1):
-        seen = table[label]
-        total = seen.groupby(table["context"]).transform("sum")
-        kinds = (seen > 0).groupby(table["context"]).transform("sum")
-        rest = (DISCOUNT * kinds / total.clip(lower=1)).where(total > 0, 1.0)
-        logs.append(np.log((seen - DISCOUNT).clip(lower=0) / total.clip(lower=1) + rest * shared))
-        unseen.append(np.log(rest))
-    contexts = pd.DataFrame({"context": table["context"], "ratio": unseen[1] - unseen[0]}).drop_duplicates("context")
-    contexts = contexts[contexts["ratio"].abs() >= LEAST_RATIO]
-    ratio = logs[1] - logs[0]
-    ratio = ratio.where(ratio.abs() >= LEAST_RATIO, 0.0)
-    kept = (ratio != 0) | table["context"].isin(contexts["context"])
-    return ToxicityModel(HashTable(table["event"][kept].to_numpy(np.int64).view(U64)), ratio[kept].to_numpy(),
-                         HashTable(contexts["context"].to_numpy(np.int64).view(U64)), contexts["ratio"].to_numpy(),
+def _ratios(counts: DataFrame) -> ToxicityModel:
+    """Kneser-Ney probabilities of both classes as log ratios; only telling ones reach the driver."""
+    keys = ["event", "context", "short_event", "short_context"]
+    table = counts.groupBy(*keys).agg(*[F.sum(F.when(F.col("toxic") == c, F.col("seen")).otherwise(0)).alias(f"seen_{c}")
+                                        for c in (0, 1)]).checkpoint()
+    events = table.groupBy("short_event").agg(F.count("*").alias("into"))
+    shorter = table.groupBy("short_context").agg(F.count("*").alias("into_any"))
+    contexts = table.groupBy("context").agg(
+        *[x for c in (0, 1) for x in (F.sum(f"seen_{c}").alias(f"total_{c}"),
+                                      F.count_if(F.col(f"seen_{c}") > 0).alias(f"kinds_{c}"))])
+
+    def rest(c: int) -> Column:
+        total = F.col(f"total_{c}")
+        return F.when(total > 0, DISCOUNT * F.col(f"kinds_{c}") / F.greatest(total, F.lit(1))).otherwise(1.0)
+    contexts = contexts.withColumn("unseen", F.log(rest(1)) - F.log(rest(0)))
+    shared = F.col("into") / F.col("into_any")
+    logs = [F.log(F.greatest(F.col(f"seen_{c}") - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"total_{c}"), F.lit(1))
+                  + rest(c) * shared) for c in (0, 1)]
+    telling = F.abs("unseen") >= LEAST_RATIO
+    known = (table.join(contexts, "context").join(events, "short_event").join(shorter, "short_context")
+             .withColumn("ratio", logs[1] - logs[0]).filter((F.abs("ratio") >= LEAST_RATIO) | telling)
+             .select("event", F.when(F.abs("ratio") >= LEAST_RATIO, F.col("ratio")).otherwise(0.0).alias("ratio"))
+             .toPandas())
+    others = contexts.filter(telling).select("context", "unseen").toPandas()
+    return ToxicityModel(HashTable(known["event"].to_numpy(np.int64).view(U64)), known["ratio"].to_numpy(float),
+                         HashTable(others["context"].to_numpy(np.int64).view(U64)), others["unseen"].to_numpy(float),
                          np.array([0.0, 1.0, 0.0]))
 
 
@@ -142,6 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     a null label or id, or labelled both ways, are not used.  Returns None when
     a class has no labelled text.
     """
+    checkpoint_root(docs.sparkSession)
     known = labels.filter("doc_id is not null and toxic is not null")
     known = known.filter(learn) if learn is not None else known
     known = (known.groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("most"))
@@ -152,10 +157,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
              .select("text", "toxic", "curve"))
     counts = (texts.filter("not curve").select("text", "toxic")
               .mapInArrow(_count_events, "event long, context long, short_event long, short_context long, "
-                                         "toxic long, seen long")
-              .groupBy("event", "context", "short_event", "short_context", "toxic").agg(F.sum("seen").alias("seen"))
-              .toPandas())
-    if counts["toxic"].nunique() < 2:
+                                         "toxic long, seen long"))
+    if chosen.select("toxic").distinct().count() < 2:
         return None
     model = _ratios(counts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
