@@ -138,8 +138,8 @@ def _score_texts(frequent):
                 starts = np.arange(texts + 1, dtype=np.int32) * len(logp)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.row, texts), pa.array(np.diff(block.first)),
-                     pa.array(known.astype(np.int64)), pa.array(log),
-                     pa.ListArray.from_arrays(pa.array(starts), pa.array(by_kind.ravel())),
+                     pa.array(known.astype(np.int64)), pa.array(log.astype(float)),
+                     pa.ListArray.from_arrays(pa.array(starts), pa.array(by_kind.ravel().astype(float))),
                      pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
                                               pa.array(block.hash[other].view(np.int64)))], names)
     return score
