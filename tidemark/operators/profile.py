@@ -71,7 +71,7 @@ def profile_nulls(df: DataFrame, table_name: str, columns=None) -> DataFrame:
     return (row.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
                        stacked.alias("_s"))
                .select("table_name", "_s.column_name", "rows", "_s.nulls",
-                       (F.col("_s.nulls") / F.col("rows")).cast("double").alias("null_rate")))
+                       F.try_divide("_s.nulls", "rows").cast("double").alias("null_rate")))
 
 
 def profile_cursor_ties(df: DataFrame, table_name: str, cursor: str = "updated_at",

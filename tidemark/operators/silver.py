@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefn import BUSINESS_ZONE, local_to_utc
-from tidemark.operators.sizing import broadcast_if_small
 
 
 def translate_categories(products: DataFrame, translation: DataFrame,
@@ -17,12 +16,10 @@ def translate_categories(products: DataFrame, translation: DataFrame,
     A category equal to a translation key takes the English name as stored
     ('translated'); any other non-NULL category keeps its own name
     ('untranslated'); a NULL category stays NULL ('uncategorized').  The
-    lookup is de-duplicated on its key so no product is multiplied, and it is
-    broadcast only after its size is checked.
+    lookup is de-duplicated on its key so no product is multiplied.
     """
     lookup = (translation.groupBy(category).agg(F.min(english).alias("_english"))
                          .withColumnRenamed(category, "_category"))
-    lookup = broadcast_if_small(lookup)
     joined = products.join(lookup, products[category] == lookup["_category"], "left")
     label = (F.when(F.col(category).isNull(), F.lit("uncategorized"))
               .when(F.col("_category").isNotNull(), F.lit("translated"))

@@ -101,7 +101,10 @@ class BucketedTable:
     Layout under ``root``::
 
         _versions/<version>/_bucket=<b>/part-*.parquet
-        _commits/<sequence>-<version>.json   {"version": ..., "buckets": {"<b>": "<version>"}}
+        _commits/<sequence>-<version>.json   {"version": ..., "count": <n>, "buckets": {"<b>": "<version>"}}
+
+    The first change fixes the number of buckets; opening the table with
+    another number later changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys, schema, buckets: int = 64):
@@ -109,7 +112,8 @@ class BucketedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
+        marker = self._marker()
+        self.buckets = marker.get("count", buckets) if marker else buckets
 
     def bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -156,5 +160,5 @@ class BucketedTable:
         mapping = dict(marker["buckets"])
         mapping.update({str(b): version for b in touched})
         fs.write_text_once(self.spark, f"{self.root}/_commits/{time.time_ns():020d}-{version}.json",
-                           json.dumps({"version": version, "buckets": mapping}))
+                           json.dumps({"version": version, "count": self.buckets, "buckets": mapping}))
         return version

@@ -3,8 +3,9 @@
 Every field is first read as text, in the declared column order (header names
 are ignored and the header line is skipped), then cast with
 :func:`conform_types`.  Quoted fields may hold commas, doubled quotes and
-line breaks, which are kept byte for byte: records end with ``line_sep`` and
-any other line break inside quotes is data.  An unquoted empty field is NULL;
+line breaks, which are kept byte for byte.  Each file's record end is found
+from its header, so folders may mix LF and CRLF files; ``line_sep`` fixes
+it for all.  An unquoted empty field is NULL;
 a quoted empty field is the empty string.  Rows with a wrong number of
 fields are returned separately, never dropped silently.
 
@@ -14,6 +15,8 @@ large exports should arrive as many files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -33,17 +36,28 @@ def text_schema(spec: TableSpec, columns=None) -> StructType:
 
 
 def read_csv_text(spark: SparkSession, path: str, spec: TableSpec, columns=None,
-                  line_sep: str = "\r\n", multiline: bool = True) -> DataFrame:
+                  line_sep: str | None = None, multiline: bool = True) -> DataFrame:
     """All fields as text plus ``_corrupt_record`` for rows with a wrong field count."""
-    return (spark.read.schema(text_schema(spec, columns))
-            .options(header=True, multiLine=multiline, quote='"', escape='"', encoding="UTF-8",
-                     nullValue=NULL_MARKER, lineSep=line_sep, mode="PERMISSIVE",
-                     columnNameOfCorruptRecord=CORRUPT, enforceSchema=True)
-            .csv(path))
+    reader = spark.read.schema(text_schema(spec, columns)).options(
+        header=True, multiLine=multiline, quote='"', escape='"', encoding="UTF-8", nullValue=NULL_MARKER,
+        mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, enforceSchema=True)
+    groups = {line_sep: path} if line_sep else record_ends(spark, path)
+    parts = [reader.option("lineSep", end).csv(files) for end, files in groups.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def record_ends(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by the line end of their header."""
+    groups: dict[str, list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        header = spark.read.option("lineSep", "\n").text(file).head(1)
+        end = "\r\n" if header and header[0][0].endswith("\r") else "\n"
+        groups.setdefault(end, []).append(file)
+    return groups or {"\n": [path]}
 
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec, columns=None,
-             line_sep: str = "\r\n", multiline: bool = True
+             line_sep: str | None = None, multiline: bool = True
              ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Load a CSV export against ``spec``.
 
