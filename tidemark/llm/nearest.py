@@ -97,7 +97,7 @@ def scan(queries: np.ndarray, candidates: np.ndarray, exact, nearest: int) -> li
     return out
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, probed_share: float = 0.4) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, probed_share: float = 0.75) -> DataFrame:
     """The ``nearest`` vectors of each query by inner product: query_id, rank, vec_id, score.
 
     ``vectors`` and ``queries`` have vec_id and embedding.  A query probes the
