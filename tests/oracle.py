@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("customers", "sellers", "products", "geolocation", "category_translation", "shop_orders",
-          "order_items", "order_payments", "order_reviews", "order_history", "order_status_updates")
+          "order_items", "order_payments", "order_reviews", "order_history", "order_status_updates", "order_changes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

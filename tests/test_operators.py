@@ -275,25 +275,24 @@ def test_sized_conf_scales_partitions():
     assert large["spark.sql.files.maxPartitionBytes"] == "128m"
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
-    from tidemark.sources.catalog import BucketedTable
+def test_change_table_keeps_the_newest_row_through_replays_and_compaction(spark, tmp_path):
+    from tidemark.streaming.state import state_table
 
     schema = "k string, v int"
-    table = BucketedTable(spark, str(tmp_path / "state"), ["k"],
-                          spark.createDataFrame([], schema).schema, buckets=8)
-
-    def replace(current, changes):
-        return current.join(changes.select("k"), "k", "left_anti").unionByName(changes)
-
-    table.merge(spark.createDataFrame([(f"k{i}", i) for i in range(100)], schema), replace)
-    before = set(table._paths())
+    table = state_table(spark, str(tmp_path / "state"), ["k"], spark.createDataFrame([], schema).schema)
+    assert table.read().count() == 0
+    table.compact()
+    table.append(spark.createDataFrame([(f"k{i}", i) for i in range(100)], schema), 0)
     change = spark.createDataFrame([("k1", -1), ("new", 7)], schema)
-    table.merge(change, replace)
-    table.merge(change, replace)  # a replayed change merges to the same rows
-    rows = {r["k"]: r["v"] for r in table.read().collect()}
-    assert len(rows) == 101 and rows["k1"] == -1 and rows["new"] == 7 and rows["k2"] == 2
-    after = set(table._paths())
-    assert len(before & after) >= 8 - 2  # untouched buckets keep their files
+    table.append(change, 1)
+    table.append(change, 1)  # a replayed micro-batch replaces its own rows
+    expected = {**{f"k{i}": i for i in range(100)}, "k1": -1, "new": 7}
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    table.compact()
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    table.append(spark.createDataFrame([("k1", 5)], schema), 2)
+    table.compact()
+    assert sorted(table.read().collect()) == sorted({**expected, "k1": 5}.items())
 
 
 def test_durations_ignore_the_session_time_zone(spark):

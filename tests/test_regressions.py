@@ -3,12 +3,12 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.operators.audit import summarize_loads
 from tidemark.operators.history import append_bronze
 from tidemark.operators.profile import profile_nulls
 from tidemark.plans.sync import HistoryStore, sync_tables
-from tidemark.sources.catalog import BucketedTable
 from tidemark.sources.csv import load_csv
 from tidemark.specs import TableSpec
 
@@ -26,17 +26,15 @@ def test_csv_record_ends_are_found_per_file(spark, tmp_path, ends):
     assert bad.count() == 0 and violations.count() == 0
 
 
-def test_another_bucket_count_keeps_every_key(spark, tmp_path):
-    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
-
-    def newest(current, changes):
-        return current.join(changes, "k", "left_anti").unionByName(changes)
-    rows = spark.createDataFrame([(k, 0) for k in range(100)], schema)
-    BucketedTable(spark, str(tmp_path / "t"), ["k"], schema, buckets=4).merge(rows, newest)
-    table = BucketedTable(spark, str(tmp_path / "t"), ["k"], schema, buckets=8)
-    table.merge(spark.createDataFrame([(k, 1) for k in range(5)], schema), newest)
-    assert {r.k: r.v for r in table.read().collect()} == {k: int(k < 5) for k in range(100)}
-    assert table.read().count() == 100
+def test_load_tie_counts_the_later_load(spark):
+    at, bought = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 1)
+    rows = [("o", "created", bought, at, "L1", at, "1"), ("o", "approved", bought, at, "L2", dt.datetime(2024, 3, 3), "2"),
+            ("o", "processing", bought, dt.datetime(2024, 3, 4), "L3", dt.datetime(2024, 3, 4), "3"),
+            # A late version, older than the newest one: it is compared with what came before it.
+            ("o", "created", bought, dt.datetime(2024, 3, 3), "L4", dt.datetime(2024, 3, 5), "4")]
+    history = spark.createDataFrame(rows, "order_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+                                          "updated_at timestamp_ntz, _load_id string, _load_time timestamp_ntz, _row_id string")
+    assert {r._load_id: r.backward for r in summarize_loads(history).collect()} == {"L1": 0, "L2": 0, "L3": 0, "L4": 1}
 
 
 def test_null_rates_of_an_empty_table(spark):

@@ -161,7 +161,7 @@ def audit_transitions(history: DataFrame, key: str = "order_id", status: str = "
 
     Versions are the distinct rows, ordered by the cursor then the earliest
     load time that captured them.  The previous version comes from a global
-    sort and a join on position (:func:`previous_row`), so an order with very
+    sort (:func:`previous_row`), so an order with very
     many versions is spread over many tasks.  Returns order_id, from_status,
     to_status, changed_at and direction (forward, backward or unknown).
     """
@@ -177,36 +177,57 @@ def audit_transitions(history: DataFrame, key: str = "order_id", status: str = "
 
 
 def load_order_versions(history: DataFrame, key: str = "order_id") -> DataFrame:
-    """Per (order, load): the load's rank, the order's newest version in it and its first one."""
+    """Per (order, load): the load's rank, the order's last version in it and its first one."""
     loads = ranked_loads(history).select("_load_id", "_load_rank")
+    tie = ["_row_id"] if "_row_id" in history.columns else []
     per = history.groupBy(key, "_load_id").agg(
-        F.max(F.struct("updated_at", "order_status")).alias("_last"),
-        F.min(F.struct("updated_at", "order_purchase_timestamp")).alias("_first"))
+        F.max(F.struct("updated_at", *tie, "order_status")).alias("_last"),
+        F.min(F.struct("updated_at", *tie, "order_purchase_timestamp")).alias("_first"))
     return per.join(loads, "_load_id")
 
 
+def _status_before(history: DataFrame, per: DataFrame, key: str) -> DataFrame:
+    """Add ``_prev_status``: that of the latest version before ``_last`` from an earlier load.
+
+    Versions are ordered by the cursor, then by load.  Nearly always the
+    greatest last version of all earlier loads is the one; only where it is
+    newer than ``_last``, which takes a late row, single versions are compared.
+    """
+    version = F.struct(F.col("_last.updated_at").alias("u"), F.col("_load_rank").alias("r"),
+                       F.col("_last").alias("v"))
+    earlier = Window.partitionBy(key).orderBy("_load_rank").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("_best", F.max(version).over(earlier))
+    late = per.filter(F.col("_best.u") > F.col("_last.updated_at")).select(
+        key, F.col("_load_rank").alias("_late_rank"), F.col("_last.updated_at").alias("_late_at"))
+    tie = ["_row_id"] if "_row_id" in history.columns else []
+    versions = (history.select(key, "_load_id", "updated_at", *tie, "order_status").distinct()
+                .join(per.select("_load_id", "_load_rank").distinct(), "_load_id"))
+    found = (late.join(versions, key)
+             .filter((F.col("_load_rank") < F.col("_late_rank")) & (F.col("updated_at") <= F.col("_late_at")))
+             .groupBy(key, F.col("_late_rank").alias("_load_rank"))
+             .agg(F.max(F.struct("updated_at", F.col("_load_rank"), *tie, "order_status")).alias("_found")))
+    return (per.join(found, [key, "_load_rank"], "left")
+            .withColumn("_prev_status", F.when(F.col("_best.u") > F.col("_last.updated_at"),
+                                               F.col("_found.order_status"))
+                        .otherwise(F.col("_best.v.order_status"))))
+
+
 def summarize_loads(history: DataFrame, max_lag_hours: int = 48, key: str = "order_id") -> DataFrame:
     """Per load: rows, new orders, changed orders, backdated new orders, backward changes.
 
     Works on one row per (order, load), so the per-order window only orders an
     order's loads.  A new order is one first seen in this load; backdated only
-    counts after the first load; backward compares with the order's latest
-    version from earlier loads.
+    counts after the first load; backward compares the order's last version
+    here with its latest version before that from an earlier load.
     """
     loads = ranked_loads(history)
-    per = load_order_versions(history, key)
-    w = Window.partitionBy(key).orderBy("_load_rank")
-    per = per.withColumn("_prev_last", F.lag("_last").over(w)).withColumn(
-        "_seen_before", F.lag("_load_rank").over(w).isNotNull())
-    # Latest earlier version: the maximum over all earlier loads, not just the previous one.
-    earlier = Window.partitionBy(key).orderBy("_load_rank").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_prev_best", F.max("_last").over(earlier))
-    is_new = ~F.col("_seen_before")
+    per = _status_before(history, load_order_versions(history, key), key)
+    is_new = F.col("_best").isNull()
     backdated = (is_new & (F.col("_load_rank") > 1)
                  & (F.col("_first.updated_at")
                     > F.col("_first.order_purchase_timestamp") + hours(max_lag_hours)))
-    backward = (F.col("_seen_before")
-                & is_backward(F.col("_prev_best.order_status"), F.col("_last.order_status")))
+    backward = (F.col("_prev_status").isNotNull()
+                & is_backward(F.col("_prev_status"), F.col("_last.order_status")))
     counted = per.groupBy("_load_id").agg(
         F.count_if(is_new).alias("new_orders"),
         F.count_if(~is_new).alias("changed_orders"),

@@ -64,20 +64,27 @@ def previous_row(df: DataFrame, keys, order_by, columns, prefix: str = "prev_")
     """Attach, to each row, ``columns`` of the row before it within its key (a skew-safe ``lag``).
 
     A window partitioned by the key would put all rows of a key in one task.
-    Here every row gets its global position in (keys, order_by) order and is
-    equi-joined with the row at the previous position; positions are unique,
-    so the join is evenly spread whatever the size of a key.  The first row of
-    each key gets NULLs.
+    Here the rows are sorted globally by (keys, order_by); a window per range
+    partition finds the row before, and only each partition's last row is
+    passed on to the next partition.  The first row of each key gets NULLs.
     """
     keys, columns = list(keys), list(columns)
-    numbered = add_positions(df, [*keys, *order_by], "_pos")
-    before = numbered.select((F.col("_pos") + 1).alias("_pos"),
-                             *[F.col(k).alias(f"_pk_{k}") for k in keys],
-                             *[F.col(c).alias(f"{prefix}{c}") for c in columns])
-    joined = numbered.join(before, "_pos", "left")
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
-    return joined.select(*df.columns, F.col("_pos").alias("_position"),
-                         *[F.when(same_key, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns],
+    checkpoint_root(df.sparkSession)
+    carried = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)],
+                       *[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    placed = (df.withColumn("_salt", F.monotonically_increasing_id()).orderBy(*keys, *order_by, "_salt")
+                .drop("_salt").checkpoint(eager=True)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_place", F.monotonically_increasing_id()))
+    ends = placed.groupBy("_part").agg(F.max_by(carried, "_place").alias("_end"))
+    edges = ends.select("_part", F.lag("_end").over(Window.orderBy("_part")).alias("_edge"))
+    inside = F.lag(carried).over(Window.partitionBy("_part").orderBy("_place"))
+    paired = (placed.withColumn("_inside", inside).join(F.broadcast(edges), "_part")
+                    .withColumn("_before", F.coalesce("_inside", "_edge")))
+    same_key = F.col("_before").isNotNull()
+    for i, k in enumerate(keys):
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_before.k{i}"))
+    return paired.select(*df.columns,
+                         *[F.when(same_key, F.col(f"_before.c{i}")).alias(f"{prefix}{c}")
+                           for i, c in enumerate(columns)],
                          same_key.alias(f"{prefix}exists"))

@@ -354,22 +354,15 @@ __all__ = ["backdated_orders", "price_outliers", "lifecycle_violations", "freigh
 LOAD_SUMMARY_SQL = """
 WITH loads AS (SELECT _load_id, min(_load_time) AS t, count(*) AS rows FROM order_history GROUP BY 1),
 r AS (SELECT _load_id, rows, row_number() OVER (ORDER BY t, _load_id) AS rk FROM loads),
-per AS (
-  SELECT h.order_id, r.rk, r._load_id,
-         max(strftime(h.updated_at, '%Y-%m-%d %H:%M:%S.%f') || '|' || h.order_status) AS last_key,
-         min(strftime(h.updated_at, '%Y-%m-%d %H:%M:%S.%f') || '|'
-             || strftime(h.order_purchase_timestamp, '%Y-%m-%d %H:%M:%S.%f')) AS first_key
-  FROM order_history h JOIN r USING (_load_id) GROUP BY 1, 2, 3),
-w AS (
-  SELECT *, min(rk) OVER (PARTITION BY order_id) AS first_rk,
-         max(last_key) OVER (PARTITION BY order_id ORDER BY rk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-           AS prev_key
-  FROM per),
-x AS (
-  SELECT _load_id, rk = first_rk AS is_new,
-         CAST(split_part(first_key, '|', 1) AS TIMESTAMP) AS fu, CAST(split_part(first_key, '|', 2) AS TIMESTAMP) AS fp,
-         rk, split_part(prev_key, '|', 2) AS ps, split_part(last_key, '|', 2) AS ls
-  FROM w),
+h AS (SELECT order_id, _load_id, rk, updated_at AS u, _row_id AS i, order_status AS s,
+             order_purchase_timestamp AS p FROM order_history JOIN r USING (_load_id)),
+per AS (SELECT order_id, rk, _load_id, max({'u': u, 'i': i, 's': s}) AS l, min({'u': u, 'i': i, 'p': p}) AS f
+        FROM h GROUP BY ALL),
+before AS (SELECT per.order_id, per.rk, max({'u': h.u, 'r': h.rk, 'i': h.i, 's': h.s}).s AS ps
+           FROM per JOIN h ON h.order_id = per.order_id AND h.rk < per.rk AND h.u <= per.l.u GROUP BY ALL),
+x AS (SELECT per._load_id, per.rk, per.rk = min(per.rk) OVER (PARTITION BY per.order_id) AS is_new,
+             per.f.u AS fu, per.f.p AS fp, ps, per.l.s AS ls
+      FROM per LEFT JOIN before USING (order_id, rk)),
 y AS (
   SELECT _load_id,
     count(*) FILTER (WHERE is_new) AS new_orders,

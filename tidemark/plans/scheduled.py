@@ -2,8 +2,8 @@
 
 Steps run in order and the run fails as a whole: the reports are published
 together at the very end, so a failure in any step leaves the previously
-published reports current (the history may hold an uncommitted load, which
-readers ignore and the next run with the same run id replaces).
+published reports current.  The load itself is committed first; a rerun under
+the same run id loads nothing twice and reports the counts of that load.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def run_once(spark: SparkSession, sources: dict[str, DataFrame], root: str, run_
              run_time: dt.datetime) -> DataFrame:
     """One scheduled run over ``sources``; returns one row per published output."""
     store_root = f"{root}/history"
-    sync_report = sync_tables(spark, sources, store_root, run_id, run_time)
+    sync_tables(spark, sources, store_root, run_id, run_time)
     store = HistoryStore(spark, store_root)
     current = {n: latest_state(store.read(n, history_schema(SOURCE_TABLES[n].schema)),
                                SOURCE_TABLES[n].key or SOURCE_TABLES[n].columns,
@@ -48,7 +48,7 @@ def run_once(spark: SparkSession, sources: dict[str, DataFrame], root: str, run_
         for fk in SOURCE_TABLES[name].foreign_keys])
     facts = build_order_facts(orders, sources["customers"], items, payments, reviews)
     outputs = {
-        "sync_report": sync_report,
+        "sync_report": store.report(run_id),
         "current_orders": orders,
         "orphan_references": orphans,
         "lifecycle_violations": audit.check_lifecycle(orders, items, reviews),

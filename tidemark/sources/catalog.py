@@ -23,19 +23,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.sources import fs
 
 
-def newest_marker(spark: SparkSession, root: str) -> dict | None:
-    """The newest commit marker under ``<root>/_commits`` (names sort by creation), or None."""
-    names = [n for n in fs.list_names(spark, f"{root}/_commits") if n.endswith(".json")]
-    if not names:
-        return None
-    return json.loads(fs.read_text(spark, f"{root}/_commits/{names[-1]}"))
-
-
 class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -74,7 +65,8 @@ class Catalog:
 
     def current(self) -> dict | None:
         """The newest commit marker, or None if nothing was ever published."""
-        return newest_marker(self.spark, self.root)
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/_commits") if n.endswith(".json")]
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{names[-1]}")) if names else None
 
     def read(self, name: str, schema=None) -> DataFrame:
         """Read a table of the current version."""
@@ -85,80 +77,3 @@ class Catalog:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.table_path(marker["version"], name))
-
-
-class BucketedTable:
-    """A keyed table split into a fixed number of hash buckets of its key.
-
-    A change rewrites only the buckets it touches: their rows are read (and
-    nothing else), merged with the change, and written to a new version
-    folder; one commit marker then maps every bucket to the version that
-    holds its current rows.  Readers follow the newest marker, so a change is
-    visible all at once or not at all, and a repeated change (a replayed
-    micro-batch) merges to the same rows.  The work per change grows with the
-    touched buckets, not with the whole table.
-
-    Layout under ``root``::
-
-        _versions/<version>/_bucket=<b>/part-*.parquet
-        _commits/<sequence>-<version>.json   {"version": ..., "count": <n>, "buckets": {"<b>": "<version>"}}
-
-    The first change fixes the number of buckets; opening the table with
-    another number later changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys, schema, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-        marker = self._marker()
-        self.buckets = marker.get("count", buckets) if marker else buckets
-
-    def bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _marker(self) -> dict | None:
-        return newest_marker(self.spark, self.root)
-
-    def _paths(self, buckets=None) -> list[str]:
-        marker = self._marker()
-        if marker is None:
-            return []
-        wanted = None if buckets is None else {str(b) for b in buckets}
-        chosen = {b: v for b, v in marker["buckets"].items() if wanted is None or b in wanted}
-        written = {v: set(fs.list_names(self.spark, f"{self.root}/_versions/{v}"))
-                   for v in set(chosen.values())}
-        return [f"{self.root}/_versions/{v}/_bucket={b}" for b, v in sorted(chosen.items())
-                if f"_bucket={b}" in written[v]]
-
-    def read(self, buckets=None) -> DataFrame:
-        """Current rows (of the given buckets only, when named)."""
-        paths = self._paths(buckets)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> str:
-        """Replace the touched buckets by ``combine(their current rows, changes)``.
-
-        ``combine`` must return the complete new rows of those buckets with
-        the table's columns.  The list of touched buckets (at most
-        ``buckets`` integers) is the only thing brought to the driver.
-        """
-        changes = changes.withColumn("_bucket", self.bucket()).persist()
-        try:
-            touched = sorted(r["_bucket"] for r in changes.select("_bucket").distinct().collect())
-            current = self.read(touched)
-            merged = combine(current, changes.drop("_bucket")).select(*self.schema.fieldNames())
-            version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-            (merged.withColumn("_bucket", self.bucket()).repartition("_bucket")
-                   .write.partitionBy("_bucket").parquet(f"{self.root}/_versions/{version}"))
-        finally:
-            changes.unpersist()
-        marker = self._marker() or {"buckets": {}}
-        mapping = dict(marker["buckets"])
-        mapping.update({str(b): version for b in touched})
-        fs.write_text_once(self.spark, f"{self.root}/_commits/{time.time_ns():020d}-{version}.json",
-                           json.dumps({"version": version, "count": self.buckets, "buckets": mapping}))
-        return version

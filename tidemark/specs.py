@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, ShortType,
+from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, ShortType,
                                StringType, StructField, StructType,
                                TimestampNTZType)
 
@@ -183,6 +183,14 @@ ORDER_HISTORY = TableSpec(
     key=(),
 )
 
+# The source's log of committed changes to shop_orders, deletions included.
+ORDER_CHANGES = TableSpec(
+    name="order_changes",
+    schema=_schema(("change_seq", LongType()), ("change_type", STR), ("committed_at", TS),
+                   *[(c, SHOP_ORDERS.type_of(c)) for c in ORDER_COLUMNS]),
+    key=("change_seq",),
+)
+
 ORDER_STATUS_UPDATES = TableSpec(
     name="order_status_updates",
     schema=_schema(("order_id", STR), ("order_status", STR),
@@ -196,4 +204,5 @@ SOURCE_TABLES: dict[str, TableSpec] = {s.name: s for s in (
     SHOP_ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS)}
 
 ALL_TABLES: dict[str, TableSpec] = {**SOURCE_TABLES, ORDER_HISTORY.name: ORDER_HISTORY,
+                                    ORDER_CHANGES.name: ORDER_CHANGES,
                                     ORDER_STATUS_UPDATES.name: ORDER_STATUS_UPDATES}

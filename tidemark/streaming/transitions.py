@@ -2,13 +2,11 @@
 
 * transitions: every micro-batch appends its distinct order versions to a
   versions table (the per-order state, kept across micro-batches and
-  restarts, partitioned by order bucket), then recomputes the transitions of
-  the orders it touched from all their versions and replaces those orders'
-  rows in a bucketed output table.  A late version that
-  falls between two seen versions is therefore placed by its cursor, a
-  replayed micro-batch rewrites the same rows, and no order's versions are
-  ever gathered into one row or one task (the previous version comes from a
-  global sort and a join on position).
+  restarts), then appends the transitions of the orders it touched, computed
+  from all their versions; the newest batch's rows of an order count.  A late
+  version that falls between two seen versions is therefore placed by its
+  cursor, a replayed micro-batch rewrites the same rows, and no order's
+  versions are ever gathered into one row or one task.
 * backdated flags: each order's first version (smallest cursor) and whether
   it was part of the initial load are kept by a streaming aggregation in
   Spark's state store (constant size per order); each micro-batch appends
@@ -24,13 +22,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tidemark.functions.status import change_direction
 from tidemark.functions.timefn import hours
 from tidemark.operators.sequence import previous_row
-from tidemark.sources.catalog import BucketedTable
+from tidemark.streaming.changes import ChangeTable, newest_batch
 from tidemark.streaming.replicate import with_trigger
 from tidemark.specs import ORDER_COLUMNS
 
@@ -63,48 +60,40 @@ TRANSITIONS_SCHEMA = StructType([
     StructField("direction", StringType())])
 
 
+def transition_table(spark: SparkSession, target: str) -> ChangeTable:
+    return ChangeTable(spark, f"{target}/transitions", TRANSITIONS_SCHEMA,
+                       lambda changes: newest_batch(changes, "order_id"))
+
+
 def start_transition_stream(history_stream: DataFrame, target: str, checkpoint: str,
-                            buckets: int = 64, processing_time: str | None = None):
+                            processing_time: str | None = None):
     """Maintain the status transitions of every order from a stream of history rows.
 
-    ``target`` holds the versions table (``<target>/versions``, partitioned by
-    order bucket and micro-batch) and the transitions (``<target>/transitions``,
-    a bucketed table).  Each micro-batch reads the versions of its touched
-    buckets only.
+    ``target`` holds the versions (``<target>/versions``) and the transitions
+    (``<target>/transitions``).  An order that has transitions keeps some when
+    versions are added, so the newest rows of an order always replace all
+    earlier ones.
     """
     spark = history_stream.sparkSession
-    output = BucketedTable(spark, f"{target}/transitions", ["order_id"], TRANSITIONS_SCHEMA, buckets)
-    versions_path = f"{target}/versions"
+    output = transition_table(spark, target)
     fields = [*ORDER_COLUMNS, "_load_time"]
-    versions_schema = StructType([history_stream.schema[c] for c in fields]
-                                 + [StructField("_bucket", IntegerType()),
-                                    StructField("_batch", LongType())])
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*fields).distinct().withColumn("_bucket", output.bucket()).persist()
-        try:
-            (batch.withColumn("_batch", F.lit(batch_id)).repartition("_bucket")
-                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("_bucket", "_batch").parquet(versions_path))
-            touched_buckets = [r["_bucket"] for r in batch.select("_bucket").distinct().collect()]
-            touched = batch.select("order_id").distinct()
-            versions = (spark.read.schema(versions_schema).parquet(versions_path)
-                        .filter(F.col("_bucket").isin(touched_buckets)).select(*fields)
-                        .join(touched, "order_id", "left_semi"))
-            rows = _transitions_of(versions)
-            output.merge(rows, lambda current, changes: current.join(
-                changes.select("order_id").distinct(), "order_id", "left_anti").unionByName(changes))
-        finally:
-            batch.unpersist()
-
-    writer = (history_stream.writeStream.foreachBatch(replace)
+    versions = ChangeTable(spark, f"{target}/versions", StructType([history_stream.schema[c] for c in fields]),
+                           lambda changes: changes.groupBy(*fields).agg(F.min("_batch").alias("_batch")))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        versions.append(batch.select(*fields).distinct(), batch_id)
+        seen = versions.changes()
+        touched = seen.filter(F.col("_batch") == batch_id).select("order_id").distinct()
+        output.append(_transitions_of(seen.join(touched, "order_id", "left_semi")), batch_id)
+
+    writer = (history_stream.writeStream.foreachBatch(append)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, processing_time).queryName(
         f"transitions_{uuid.uuid4().hex[:6]}").start()
 
 
 def read_transitions(spark: SparkSession, target: str) -> DataFrame:
-    return BucketedTable(spark, f"{target}/transitions", ["order_id"], TRANSITIONS_SCHEMA).read()
+    return transition_table(spark, target).read()
 
 
 def start_backdated_stream(history_stream: DataFrame, events_path: str, checkpoint: str,
