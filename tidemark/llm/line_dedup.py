@@ -92,17 +92,25 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     docs = docs.drop("lines_dropped")
     runs = (repeated_runs(repeated_lines(docs.select("doc_id", "text"))).groupBy("row")
             .agg(F.collect_list(F.struct("line", "size")).alias("__runs")).withColumnRenamed("row", "__row"))
-    lines = F.split("text", "\n")
+
+    def once(value: Column) -> Column:
+        # A later filter on the result would otherwise repeat the value inside its own
+        # loops over lines; nothing moves through a generated column.
+        return F.explode(F.array(value))
 
     def long_enough(run: Column) -> Column:
-        return F.aggregate(F.slice(lines, run["line"] + 1, run["size"]), F.lit(0),
+        return F.aggregate(F.slice("__lines", run["line"] + 1, run["size"]), F.lit(0),
                            lambda n, line: n + F.size(F.split(F.trim(line), r"\s+"))) >= min_words
-    work = (docs.withColumn("__row", _row_key()).join(runs, "__row", "left")
-            .withColumn("__runs", F.filter("__runs", long_enough)))
-    kept = F.filter(lines, lambda line, i: ~F.exists("__runs", lambda r: (i >= r["line"]) & (i < r["line"] + r["size"])))
+
+    def stays(line: Column, i: Column) -> Column:
+        return ~F.exists("__runs", lambda r: (i >= r["line"]) & (i < r["line"] + r["size"]))
+    found = F.col("__runs").isNotNull()
     changed = F.coalesce(F.size("__runs"), F.lit(0)) > 0
-    result = work.withColumn("__kept", F.when(changed, kept))
-    return (result.withColumn("lines_dropped", F.when(changed, F.size(lines) - F.size("__kept")).otherwise(0))
+    return (docs.withColumn("__row", _row_key()).join(runs, "__row", "left")
+            .withColumn("__lines", once(F.when(found, F.split("text", "\n"))))
+            .withColumn("__runs", once(F.filter("__runs", long_enough)))
+            .withColumn("__kept", once(F.when(changed, F.filter("__lines", stays))))
+            .withColumn("lines_dropped", F.when(changed, F.size("__lines") - F.size("__kept")).otherwise(0))
             .withColumn("text", F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col("text")))
             .select(*docs.columns, "lines_dropped"))
 
