@@ -1,6 +1,7 @@
 """Cases in which rows were once lost or a job failed."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
@@ -8,9 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.operators.audit import summarize_loads
 from tidemark.operators.history import append_bronze
 from tidemark.operators.profile import profile_nulls
+from tidemark.plans.audits import daily_quality_dashboard
 from tidemark.plans.sync import HistoryStore, sync_tables
 from tidemark.sources.csv import load_csv
-from tidemark.specs import TableSpec
+from tidemark.specs import ALL_TABLES, TableSpec
 
 NOTES = StructType([StructField("id", StringType()), StructField("note", StringType())])
 
@@ -51,3 +53,14 @@ def test_empty_retry_hides_the_failed_attempt(spark, tmp_path):
     assert found is None or found.count() == 0
     sync_tables(spark, {"notes": rows}, root, "load-2", dt.datetime(2024, 3, 3)).collect()
     assert HistoryStore(spark, root).read("notes").count() == 1
+
+
+def test_quality_dashboard_without_orders(spark, tmp_path):
+    for name in ("shop_orders", "order_reviews", "order_history"):
+        spark.createDataFrame([], ALL_TABLES[name].schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    at = dt.datetime(2024, 3, 1)
+    item = spark.createDataFrame([("o", 1, "p", "s", at, Decimal("6000.00"), Decimal("9.00"), at)],
+                                 ALL_TABLES["order_items"].schema)
+    item.write.parquet(str(tmp_path / "order_items.parquet"))
+    assert [(r.day, r.orders, r.items, r.outlier_items)
+            for r in daily_quality_dashboard(spark, str(tmp_path)).collect()] == [(at.date(), 0, 1, 1)]

@@ -322,7 +322,8 @@ def daily_quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "order_items")
     reviews = read_table(spark, data_dir, "order_reviews")
     history = read_table(spark, data_dir, "order_history")
-    t0 = ntz_literal(initial_cursor_value(orders))
+    initial = initial_cursor_value(orders)
+    t0 = F.lit(None).cast("timestamp_ntz") if initial is None else ntz_literal(initial)
     after = lambda df, col="updated_at": df.filter(~F.col(col).eqNullSafe(t0)).withColumn(
         "day", F.to_date(F.col(col)))
     zero = F.lit(0).cast("bigint")
