@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.mutations import insert_rows
-from tidemark.plans.sync import HistoryStore, sync_tables
+from tidemark.plans.change_log import apply_pending_batches, change_state
+from tidemark.plans.sync import HistoryStore, sync_tables, sync_unseen
+from tidemark.specs import ORDER_COLUMNS, SHOP_ORDERS
 
 T = dt.datetime
 SCHEMA = "k string, v string, updated_at timestamp_ntz"
@@ -90,3 +92,31 @@ def test_latest_state_of_the_history_equals_the_source(spark, sf001, tmp_path):
     history = HistoryStore(spark, root).read("shop_orders")
     state = latest_state(history, ["order_id"], VERSION_ORDER, ORDER_COLUMNS)
     assert state.exceptAll(source).count() == 0 and source.exceptAll(state).count() == 0
+
+
+def test_unseen_rows_load_below_the_watermark(spark, tmp_path):
+    root = str(tmp_path / "history")
+    first = spark.createDataFrame([("1", "x", T(2024, 3, 5))], SCHEMA)
+    load = lambda df, n: sync_unseen(df, root, "a", ("k", "updated_at"), f"r{n}", T(2024, 3, n))
+    assert load(first, 6)["rows"] == 1
+    # A long transaction commits a row whose cursor lies before the watermark; another row has none.
+    grown = first.unionByName(spark.createDataFrame([("2", "y", T(2024, 3, 1)), ("3", None, None)], SCHEMA))
+    done = load(grown, 7)
+    assert (done["rows"], done["late_rows"], done["watermark"][:10]) == (2, 1, "2024-03-05")
+    assert load(grown, 7)["rows"] == load(grown, 8)["rows"] == 0
+    assert HistoryStore(spark, root).read("a").count() == 3
+
+
+def test_change_log_resumes_and_ignores_older_changes(spark, tmp_path):
+    columns = "change_seq bigint, change_type string, committed_at timestamp_ntz, order_id string, order_status string"
+    rows = [(1, "insert", T(2024, 3, 1), "a", "created"), (2, "insert", T(2024, 3, 1), "b", "created"),
+            (4, "delete", T(2024, 3, 2), "a", None), (3, "update", T(2024, 3, 3), "a", "shipped"),
+            (5, "update", T(2024, 3, 3), "b", None)]
+    log = spark.createDataFrame(rows, columns)
+    for c in ORDER_COLUMNS:
+        if c not in log.columns:
+            log = log.withColumn(c, F.lit(None).cast(SHOP_ORDERS.type_of(c)))
+    for part in (log.filter("change_seq <= 2"), log, log):
+        apply_pending_batches(part, str(tmp_path))
+    state = {r["order_id"]: (r["change_type"], r["order_status"]) for r in change_state(spark, str(tmp_path)).read().collect()}
+    assert state == {"a": ("delete", None), "b": ("update", None)}

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` with ``text``; readers never see a partly written file.
 

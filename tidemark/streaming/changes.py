@@ -37,7 +37,11 @@ class ChangeTable:
         self.present = present
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.select(*self.columns, F.lit(batch_id).cast("long").alias("_batch"))
+        self.append_batches(rows.withColumn("_batch", F.lit(batch_id)))
+
+    def append_batches(self, rows: DataFrame) -> None:
+        """Write the rows of several batches, each under its ``_batch``, in place of earlier tries."""
+        (rows.select(*self.columns, F.col("_batch").cast("long").alias("_batch"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("_batch").parquet(self.path))
 
