@@ -190,3 +190,16 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert re.fullmatch(r"card \d{4}-\d{4}-\d{4}-\d{4}, born \d{4}-\d\d-\d\d, at [\d.]+\. Call \(\d{3}\) \d{3}-\d{4} or \S+@\S+",
                         found[1].text)
     assert found[3].text.startswith("4539148803436468 999.1.1.1 2024-02-30") and found[4].text is None
+
+
+def test_cards_beside_other_numbers_and_month_first_dates_are_replaced(spark):
+    # Made up personal values; the card numbers are published test numbers.
+    cards = ["4539 1488 0343 6467", "4539148803436467", "3782-822463-10005"]
+    around = ["{} 12/27", "{} 123", "order 12 {}", "order 12345 {} 99 1", "{} 12/25/1984", "{} 988-555-2485", "7 {} 10.0.0.1"]
+    texts = [a.format(c) for c in cards for a in around] + ["12/25/1984", "123 988-555-2485", "{0} {0}".format(cards[0])]
+    docs = spark.createDataFrame(list(enumerate([*texts, "31/31/1984", "1 2 3 4 5 6 7 8 9 10 11 12 13"])), "doc_id long, text string")
+    found = [r.text for r in pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    private = [*cards, "12/25/1984", "988-555-2485", "10.0.0.1"]
+    for old, new in zip(texts, found[:-2], strict=True):
+        assert not any(value in new for value in private) and re.sub("[0-9]+", "", old) == re.sub("[0-9]+", "", new)
+    assert found[-2:] == ["31/31/1984", "1 2 3 4 5 6 7 8 9 10 11 12 13"]

@@ -22,8 +22,10 @@ ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?!-?[0-9])"
 DAY_DATE = r"(?<![0-9/.])[0-9]{2}[/.][0-9]{2}[/.][0-9]{4}(?![/.]?[0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])"
 PHONE = r"(?:(?<![0-9])|(?<=\+1))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = "|".join((EMAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, PHONE, CARD))
+_OTHERS = "|".join((ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, PHONE))
+# All numbers in a row, up to one that begins another value; cards are looked for inside.
+CARD = rf"(?<![0-9])[0-9](?:(?:[ -](?!{_OTHERS}))?[0-9]){{12,}}+"
+ANY = "|".join((EMAIL, _OTHERS, CARD))
 
 FIRST_DAY, DAYS = "1900-01-01", (292, 250)
 ROUNDS = 8
@@ -89,11 +91,37 @@ def _lay_out(match: Column, digits: Column) -> Column:
                                    lambda gap, d: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(d, F.lit("")))), "")
 
 
-def _card(match: Column, digits: Column, key: str) -> Column:
+def _card(match: Column, key: str) -> Column:
+    """The pseudonym of a card number with its separators; null when it is none."""
     def with_check(body: Column) -> Column:
         return F.concat(body, ((10 - _luhn_sum(body, 0) % 10) % 10).cast("string"))
-    body = permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, _lay_out(match, _let(body, with_check))).otherwise(match)
+
+    def changed(digits: Column) -> Column:
+        body = permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
+        valid = F.length(digits).between(13, 19) & (_luhn_sum(digits, 1) % 10 == 0)
+        return F.when(valid, _lay_out(match, _let(body, with_check)))
+    return _let(F.regexp_replace(match, "[^0-9]", ""), changed)
+
+
+def _cards(match: Column, key: str) -> Column:
+    """Replace a row of numbers that is one card, or else the cards among its numbers.
+
+    Cards have no groups of one or two digits, so such numbers stand beside a
+    card, not in it.  Of several cards that begin at one number, the shortest counts.
+    """
+    def search(numbers: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            def card(n: Column) -> Column:
+                part = F.array_join(F.slice(numbers, i + 1, n), "")
+                return F.struct(n.alias("n"), F.when(
+                    (i + n <= F.size(numbers)) & ~part.rlike("(?<![0-9])[0-9]{1,2}(?![0-9])"), _card(part, key)).alias("new"))
+            first = F.get(F.filter(F.transform(F.sequence(F.lit(1), F.lit(6)), card), lambda c: c["new"].isNotNull()), F.lit(0))
+            return F.when(i < s["next"], s).otherwise(_let(first, lambda c: F.struct(
+                F.concat(s["text"], F.coalesce(c["new"], F.get(numbers, i))).alias("text"),
+                (i + F.coalesce(c["n"], F.lit(1))).alias("next"))))
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(numbers) - 1), start, step, lambda s: s["text"])
+    return F.coalesce(_card(match, key), _let(F.regexp_extract_all(match, F.lit("[ -]?[0-9]+"), F.lit(0)), search))
 
 
 def _address(match: Column, key: str) -> Column:
@@ -105,15 +133,18 @@ def _address(match: Column, key: str) -> Column:
     return F.when(F.array_max(octets) < 256, text).otherwise(match)
 
 
-def _date(match: Column, pattern: str, key: str) -> Column:
+def _date(match: Column, key: str, *patterns: str) -> Column:
+    """The pseudonym of a date in the first of ``patterns`` that it is valid in."""
     high, low = (F.lit(x).cast("long") for x in DAYS)
     first = F.to_date(F.lit(FIRST_DAY))
 
-    def moved(day: Column) -> Column:
-        number = F.datediff(day, first).cast("long")
-        new = F.date_format(F.date_add(first, permute(number, high, low, key, "date").cast("int")), pattern)
-        return F.when(number.between(0, DAYS[0] * DAYS[1] - 1), new).otherwise(match)
-    return _let(F.try_to_timestamp(match, F.lit(pattern)).cast("date"), moved)
+    def moved(pattern: str) -> Column:
+        def move(day: Column) -> Column:
+            number = F.datediff(day, first).cast("long")
+            new = F.date_format(F.date_add(first, permute(number, high, low, key, "date").cast("int")), pattern)
+            return F.when(number.between(0, DAYS[0] * DAYS[1] - 1), new)
+        return _let(F.try_to_timestamp(match, F.lit(pattern)).cast("date"), move)
+    return F.coalesce(*[moved(pattern) for pattern in patterns], match)
 
 
 def _email(match: Column, key: str) -> Column:
@@ -130,11 +161,11 @@ def pseudonym(match: Column, key: str) -> Column:
         def only(pattern: str) -> Column:
             return match.rlike(f"^(?:{pattern})$")
         return (F.when(only(ADDRESS), _address(match, key))
-                .when(only(ISO_DATE), _date(match, "yyyy-MM-dd", key))
-                .when(only(DAY_DATE), F.when(match.contains("/"), _date(match, "dd/MM/yyyy", key))
-                      .otherwise(_date(match, "dd.MM.yyyy", key)))
+                .when(only(ISO_DATE), _date(match, key, "yyyy-MM-dd"))
+                .when(only(DAY_DATE), F.when(match.contains("/"), _date(match, key, "dd/MM/yyyy", "MM/dd/yyyy"))
+                      .otherwise(_date(match, key, "dd.MM.yyyy")))
                 .when(F.length(digits) < 13, _lay_out(match, permute_digits(digits, key, "number")))
-                .otherwise(_card(match, digits, key)))
+                .otherwise(_cards(match, key)))
     return F.when(match.contains("@"), _email(match, key)).otherwise(
         _let(F.regexp_replace(match, "[^0-9]", ""), numeric))
 
@@ -143,7 +174,7 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace personal values in ``column`` and count them in ``n_pseudonyms``.
 
     Recognised are e-mail addresses, IPv4 addresses, dates from 1900 to 2099
-    (year first, or day first), ten-digit phone numbers, social security
+    (year first, day first, or with slashes also month first), ten-digit phone numbers, social security
     numbers and payment cards.  Null stays null with a count of 0; all other
     text and columns stay as they are, and rows are never dropped.
     """
