@@ -128,6 +128,12 @@ def test_likelihood_of_odd_texts(spark):
     assert {r.train_tokens for r in found} == {4} and all(np.isfinite(r.score) and r.score < 0 for r in found)
 
 
+def test_likelihood_of_long_unknown_words_follows_their_length(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, "x" * 400), (3, "x" * 800), (4, "漢字" * 400)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_likelihood(docs, F.col("doc_id") == 1, [("▁a", -1.0)]).collect()}
+    assert found[2] < -400 and np.isclose(found[3] / found[2], 2, rtol=0.02) and found[4] < found[3]
+
+
 def test_nearest_vectors(spark):
     rows = np.random.default_rng(3).normal(size=(300, 8))
     data = [(i, v.tolist()) for i, v in enumerate(rows)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]

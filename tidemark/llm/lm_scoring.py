@@ -93,10 +93,12 @@ def fit_lattice(counts: DataFrame, lattice: Lattice, rounds: int = 2) -> Lattice
 
 
 def _discounted(seen: np.ndarray, tokens: int, kinds: int, otherwise: np.ndarray) -> np.ndarray:
-    """Relative frequencies, whose discounted mass goes to ``otherwise``."""
+    """Log relative frequencies, whose discounted mass goes to ``otherwise`` (also a log probability)."""
     if not tokens:
         return otherwise
-    return np.maximum(seen - DISCOUNT, 0) / tokens + DISCOUNT * kinds / tokens * otherwise
+    with np.errstate(divide="ignore"):
+        own = np.log(np.maximum(seen - DISCOUNT, 0) / tokens)
+    return np.logaddexp(own, np.log(DISCOUNT * kinds / tokens) + otherwise)
 
 
 def _score_words(counts: DataFrame, lattice: Lattice, totals: list[tuple[int, int]]) -> DataFrame:
@@ -105,11 +107,11 @@ def _score_words(counts: DataFrame, lattice: Lattice, totals: list[tuple[int, in
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = np.exp(shared.value.score(batch.column("word").to_pylist()))
+            spelled = shared.value.score(batch.column("word").to_pylist())
             general = _discounted(np.asarray(batch.column("seen")), *totals[0], spelled)
             seen = batch.column("by_kind").flatten().to_numpy().reshape(batch.num_rows, -1)
             logp = np.column_stack([_discounted(seen[:, k], *totals[k + 1], general) for k in range(len(totals) - 1)])
-            logp = np.log10(np.maximum(logp, 1e-300))
+            logp = logp / np.log(10)
             offsets = np.arange(len(logp) + 1, dtype=np.int32) * logp.shape[1]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("hash"), batch.column("seen"),
@@ -203,10 +205,10 @@ def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str,
 def _combine(texts: DataFrame, totals: list[tuple[int, int]], ends: int, sizes: list[int]) -> DataFrame:
     """Add the end token and sum the probability over the kinds."""
     tokens, words_known = totals[0]
-    general = _discounted(np.array([ends]), tokens, words_known, np.array([1e-3]))
+    general = _discounted(np.array([ends]), tokens, words_known, np.log([1e-3]))
     logp = []
     for k, n in enumerate(sizes):
-        end = float(np.log10(_discounted(np.array([n]), *totals[k + 1], general)[0]))
+        end = float(_discounted(np.array([n]), *totals[k + 1], general)[0] / np.log(10))
         prior = float(np.log10((n + 1) / (sum(sizes) + len(sizes))))
         logp.append(F.get("logp", F.lit(k)) + F.coalesce(F.get("rare_logp", F.lit(k)), F.lit(0.0)) + end + prior)
     n_tokens = F.col("words") + 1
