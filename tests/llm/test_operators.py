@@ -134,6 +134,13 @@ def test_likelihood_of_long_unknown_words_follows_their_length(spark):
     assert found[2] < -400 and np.isclose(found[3] / found[2], 2, rtol=0.02) and found[4] < found[3]
 
 
+def test_likelihood_learns_every_kind(spark):
+    rows = [(i, f"word{i} " * 30, i) for i in range(8)] + [(10 + i, f"word{i} " * 20, i) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind int")
+    found = score_likelihood(docs, F.col("doc_id") < 10, [("▁a", -1.0)], F.col("kind")).filter("doc_id >= 10").collect()
+    assert min(r.score for r in found) > -15
+
+
 def test_nearest_vectors(spark):
     rows = np.random.default_rng(3).normal(size=(300, 8))
     data = [(i, v.tolist()) for i, v in enumerate(rows)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]

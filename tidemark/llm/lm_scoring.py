@@ -6,9 +6,9 @@ how often they are expected in those words.  A word's probability sums over
 all its segmentations into pieces; a word that was counted has one more arc,
 the whole word, which takes its discounted relative frequency.
 
-Texts of different kinds, such as languages, share few words.  So every kind of
-learning text has its own word frequencies, which back off to those of all
-texts, and a text's probability sums over the kinds: the kind of the scored
+Texts of different kinds, such as languages, share few words.  So each of the
+``MOST_KINDS`` most common kinds of learning text has its own word frequencies,
+and all other kinds together have theirs.  They back off to those of all texts, and a text's probability sums over the kinds: the kind of the scored
 text is not looked at.
 
 Words are scored once each, however often they occur.  The most frequent ones,
@@ -54,8 +54,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_words(docs: DataFrame, kinds: int) -> DataFrame:
     """Every word of ``docs`` (text, kind): hash, word, seen in learning texts, and by_kind.
 
-    A kind of -1 marks texts that are not learned from; ``kinds`` itself stands
-    for all kinds without frequencies of their own.
+    A kind of -1 marks texts that are not learned from.
     """
     found = docs.mapInArrow(_word_counts, "hash long, word binary, kind long, seen long")
 
@@ -148,7 +147,7 @@ def _score_texts(frequent):
 
 
 def _kinds(docs: DataFrame, learn: Column, kind: Column) -> tuple[DataFrame, list[int]]:
-    """Number the most common kinds of learning text; their sizes, with all others last."""
+    """Number the most common kinds of learning text; their sizes, with all others, if any, as the last kind."""
     learned = docs.withColumn("kind", kind.cast("string")).filter(learn)
     common = [(r["kind"], r["count"]) for r in
               learned.groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(MOST_KINDS).collect()]
@@ -158,7 +157,7 @@ def _kinds(docs: DataFrame, learn: Column, kind: Column) -> tuple[DataFrame, lis
     rest = learned.count() - sum(n for _, n in common)
     marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                          F.when(F.coalesce(learn, F.lit(False)), number).otherwise(-1).cast("long").alias("kind"))
-    return marked, [*(n for _, n in common), rest]
+    return marked, [n for n in (*(n for _, n in common), rest) if n]
 
 
 def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str, float]],
@@ -176,8 +175,8 @@ def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str,
     spark = docs.sparkSession
     checkpoint_root(spark)
     marked, sizes = _kinds(docs, learn, F.lit("") if kind is None else kind)
-    ends, kinds = sum(sizes), max(len(sizes) - 1, 1)
-    sizes = sizes[:-1] or [0]
+    sizes = sizes or [0]
+    ends, kinds = sum(sizes), len(sizes)
     counts = count_words(marked.select("text", "kind"), kinds).checkpoint()
     sums = counts.agg(
         F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0),
