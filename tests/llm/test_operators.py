@@ -183,6 +183,16 @@ def test_benchmark_passages_are_found_despite_edits(spark):
     assert {r.doc_id for r in drop_leaking(docs, benchmark).collect()} == {3, 4, None}
 
 
+def test_quotes_from_anywhere_in_an_item_are_found(spark):
+    item, wide = prose(60, 80)[:376], "".join(chr(0x4E00 + ord(c) * 7 + i % 5) for i, c in enumerate(prose(61, 60)))
+    quotes = [item[a:a + 96] for a in range(0, 281, 7)] + [item[10:60] + "#" + item[61:140], wide[11:60] + "é" + wide[61:107]]
+    rows = [(i, f"{prose(i, 9)} {q} {prose(i + 99, 9)}") for i, q in enumerate(quotes)] + [(900, item[10:90]), (901, wide[3:25])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, wide)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(i, 7 + (i == len(quotes) - 1)) for i in range(len(quotes))}
+
+
 def test_secret_values_of_few_owners_look_live(spark):
     # Made up credentials.
     shared, own = "password=abcdefabcdefabcdef012345", "token: 0123456789abcdef0123456789abcdef"

@@ -1,12 +1,15 @@
 """Documents that contain benchmark passages, with up to a few characters changed.
 
-Benchmark items are cut into overlapping passages.  A text region within
-``EDITS`` edits of a passage shares a known number of character q-grams with
-it, all of them near one diagonal (text position minus passage position).  So
-shared q-grams are counted in overlapping diagonal bands, bands with too few
-are dropped, and the others are verified by an alignment within the band.
+A passage may begin anywhere in a benchmark item.  A text region within
+``EDITS`` edits of a passage shares a known number of byte q-grams with it, all
+of them near one diagonal (text position minus item position).  So shared
+q-grams are counted in overlapping diagonal bands, within the length of a
+passage.  Where there are enough, an alignment goes from a shared q-gram in
+both directions, as far as the edits allow.
 
 White space counts as one space and ASCII letters are compared in lower case.
+Edits are whole characters.  Lengths are bytes in UTF-8, so a passage in a
+script with wider characters, which say more each, has fewer of them.
 """
 
 from __future__ import annotations
@@ -39,8 +42,8 @@ def normalise(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, kept[offsets]
 
 
-class Passages:
-    """Passages of benchmark items and the q-grams they consist of."""
+class Items:
+    """Benchmark items and the q-grams they consist of."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.item, self.text = [], []
@@ -48,17 +51,17 @@ class Passages:
             data = np.frombuffer((text or "").encode(), np.uint8)
             data, _ = normalise(data, np.array([0, len(data)]))
             data = data.tobytes().strip()
-            if len(data) < SHORTEST:
-                continue
-            last = max(len(data) - PASSAGE, 0)
-            for start in sorted({*range(0, last + 1, PASSAGE // 2), last}):
+            if len(data) >= SHORTEST:
                 self.item.append(item)
-                self.text.append(data[start:start + PASSAGE])
-        self.size = np.array([len(x) for x in self.text], np.int64)
-        owner = np.repeat(np.arange(len(self.text)), np.maximum(self.size - GRAM + 1, 0))
-        place = np.concatenate([np.arange(len(x) - GRAM + 1) for x in self.text] or [np.zeros(0, np.int64)])
-        data = np.frombuffer(b"".join(self.text), np.uint8)
-        start = (np.cumsum(self.size) - self.size)[owner] + place if len(owner) else owner
+                self.text.append(np.frombuffer(data, np.uint8))
+        size = np.array([len(x) for x in self.text], np.int64)
+        width = np.array([1 + sum(int(x.max()) >= lead for lead in (0xC2, 0xE0, 0xF0)) for x in self.text], np.int64)
+        self.passage = np.minimum(size, PASSAGE)
+        self.least = np.maximum(self.passage - GRAM + 1 - EDITS * (GRAM - 1 + width), 1)
+        owner = np.repeat(np.arange(len(size)), size - GRAM + 1)
+        place = np.concatenate([np.arange(n - GRAM + 1) for n in size] or [np.zeros(0, np.int64)])
+        start = (np.cumsum(size) - size)[owner] + place if len(owner) else place
+        data = np.concatenate(self.text or [np.zeros(0, np.uint8)])
         hashes = span_hashes(prefix_hashes(data), start, start + GRAM)
         order = np.argsort(hashes, kind="stable")
         self.owner, self.place = owner[order], place[order]
@@ -66,7 +69,7 @@ class Passages:
         self.grams, self.first = HashTable(known), np.append(first, len(order))
 
     def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Shared q-grams as (text position, passage, position in the passage)."""
+        """Shared q-grams as (text position, item number, position in the item)."""
         n = max(len(data) - GRAM + 1, 0)
         start = np.arange(n)
         at, gram = self.grams.find(span_hashes(prefix_hashes(data), start, start + GRAM)) if n else (start, start)
@@ -75,44 +78,80 @@ class Passages:
         return np.repeat(at, count), self.owner[entry], self.place[entry]
 
 
-def edit_distance(passage: bytes, region: bytes, most: int) -> int:
-    """Fewest edits that turn ``passage`` into some part of ``region``; over ``most``, any larger number."""
-    text = np.frombuffer(region, np.uint8)
-    row = np.zeros(len(text) + 1, np.int64)
-    steps = np.arange(len(text) + 1)
-    for i, letter in enumerate(passage, 1):
-        new = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (text != letter))])
-        row = np.minimum.accumulate(new - steps) + steps
-        if row.min() > most:
-            return most + 1
-    return int(row.min())
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 characters of ``data`` as numbers, and their sizes; a cut one at the beginning is left out."""
+    start = np.flatnonzero((data & 0xC0) != 0x80)
+    size = np.diff(np.append(start, len(data)))
+    code = data[start].astype(np.int64)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(size > k)
+        code[longer] |= data[start[longer] + k].astype(np.int64) << 8 * k
+    return code, size
 
 
-def _find(passages: Passages, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
-    """(text, item, passage size) of every verified passage in a block of texts."""
-    position, passage, place = passages.hits(data)
-    if not len(position):
-        return []
+def _reach(item: np.ndarray, text: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Most characters, and bytes, at one end of ``item`` that 0 to ``EDITS`` edits turn into that end of ``text``.
+
+    A ``step`` of 1 begins at the left end, -1 at the right end.
+    """
+    (item, size), (text, _) = _characters(item), _characters(text)
+    item, size, text = item[::step], size[::step], text[::step]
+    steps = row = np.arange(len(text) + 1)
+    edits = []
+    for letter in item:
+        new = np.concatenate([[row[0] + 1], np.minimum(row[1:] + 1, row[:-1] + (text != letter))])
+        row = np.minimum.accumulate(new - steps) + steps
+        edits.append(int(row.min()))
+        if edits[-1] > EDITS:
+            break
+    count = np.searchsorted(np.array(edits, np.int64), np.arange(EDITS + 1), "right")
+    return count, np.append(0, np.cumsum(size))[count]
+
+
+def _matched(item: np.ndarray, place: int, text: np.ndarray, position: int, passage: int) -> int:
+    """Characters, up to ``PASSAGE``, of a passage that runs through a shared q-gram; 0 if there is none."""
+    inside = int(np.argmax((item[place:place + GRAM] & 0xC0) != 0x80))
+    place, position = place + inside, position + inside
+    far, wide = passage + 4, passage + 4 * (EDITS + 2)
+    before, bytes_before = _reach(item[max(place - far, 0):place], text[max(position - wide, 0):position], -1)
+    after, bytes_after = _reach(item[place:place + far], text[position:position + wide], 1)
+    enough = bytes_before + bytes_after[::-1] >= passage
+    return min(int((before + after[::-1])[enough].max()), PASSAGE) if enough.any() else 0
+
+
+def _find(items: Items, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+    """(text, item, matched characters) of every item with a verified passage in a block of texts."""
+    position, item, place = items.hits(data)
     text = np.searchsorted(offsets, position, "right") - 1
     inside = position + GRAM <= offsets[text + 1]
-    text, passage, diagonal = text[inside], passage[inside], (position - place + PASSAGE)[inside]
-    width = 4 * EDITS
-    found: dict[tuple[int, int], int] = {}
+    position, item, place, text = position[inside], item[inside], place[inside], text[inside]
+    if not len(position):
+        return []
+    diagonal = position - place
+    # Edits shift the diagonal by up to four bytes each, so one of two overlapping bands holds them all.
+    width = 8 * EDITS
+    likely = np.zeros(len(position), bool)
     for shift in (0, width // 2):
-        key = np.column_stack([text, passage, (diagonal + shift) // width])
-        key = key[np.lexsort(key.T[::-1])]
-        edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1), [True]]))
-        count = np.diff(edge)
-        key = key[edge[:-1]]
-        enough = count >= np.maximum(passages.size[key[:, 1]] - GRAM + 1 - GRAM * EDITS, 1)
-        for i, p, band in key[enough].tolist():
-            item, size = passages.item[p], len(passages.text[p])
-            if found.get((i, item), 0) >= size:
-                continue
-            begin = band * width - shift - PASSAGE - EDITS
-            begin, end = max(begin, int(offsets[i])), min(begin + width + size + 2 * EDITS, int(offsets[i + 1]))
-            if edit_distance(passages.text[p], data[begin:end].tobytes(), EDITS) <= EDITS:
-                found[i, item] = size
+        band = (diagonal + shift) // width
+        order = np.lexsort((place, band, item, text))
+        last = np.arange(len(order)) + items.least[item[order]] - 1
+        order, last = order[last < len(order)], order[last[last < len(order)]]
+        same = (text[order] == text[last]) & (item[order] == item[last]) & (band[order] == band[last])
+        near = place[last] - place[order] <= items.passage[item[order]] - GRAM
+        likely[order[same & near]] = True
+    at = np.flatnonzero(likely)
+    at = at[np.lexsort((place[at], diagonal[at], item[at], text[at]))]
+    # Adjacent q-grams on one diagonal lead to the same alignment.
+    key = np.column_stack([text[at], item[at], diagonal[at], place[at]])
+    at = at[np.append(True, (key[1:] != key[:-1] + [0, 0, 0, 1]).any(axis=1))[:len(at)]]
+    found: dict[tuple[int, int], int] = {}
+    for i, k, p, q in zip(text[at].tolist(), item[at].tolist(), place[at].tolist(), position[at].tolist(), strict=True):
+        pair = i, items.item[k]
+        if pair not in found:
+            begin, end = int(offsets[i]), int(offsets[i + 1])
+            size = _matched(items.text[k], p, data[begin:end], q - begin, int(items.passage[k]))
+            if size:
+                found[pair] = size
     return [(i, item, size) for (i, item), size in found.items()]
 
 
@@ -120,8 +159,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of doc_id and item_id where the text holds a passage of the item.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  A passage is
-    ``PASSAGE`` characters of an item, or the whole of a shorter one; items
-    under ``SHORTEST`` characters are too common to prove a leak.  The
+    any ``PASSAGE`` bytes of an item, or the whole of a shorter one; items
+    under ``SHORTEST`` bytes are too common to prove a leak.  The
     benchmark is processed in parts of a fixed size, each against all texts.
 
     Null and empty texts hold nothing.  A document or item that appears twice
@@ -143,16 +182,16 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _benchmark_parts(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
-    """Broadcast passages of the benchmark, in parts of at most about ``BENCHMARK_BYTES``."""
+    """Broadcast items of the benchmark, in parts of at most about ``BENCHMARK_BYTES``."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     part, held = [], 0
     for item, text in items.toLocalIterator():
         part.append((item, text))
         held += len(text or "")
         if held > BENCHMARK_BYTES:
-            yield docs.sparkSession.sparkContext.broadcast(Passages(part))
+            yield docs.sparkSession.sparkContext.broadcast(Items(part))
             part, held = [], 0
-    yield docs.sparkSession.sparkContext.broadcast(Passages(part))
+    yield docs.sparkSession.sparkContext.broadcast(Items(part))
 
 
 def _pairs(shared: Broadcast):
