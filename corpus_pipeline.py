@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete later copies of repeated line runs, and documents of which nothing else is left."""
-    result = drop_repeated_lines(docs).filter((F.col("lines_dropped") == 0) | (F.trim("text") != ""))
+    result = drop_repeated_lines(docs).filter((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         size = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
         result = result.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_copied_lines
 from tidemark.llm.bpe import Codec, encode_documents, read_vocabulary, round_trip
 from tidemark.llm.chat_format import format_conversations, parse_turns, read_back
 from tidemark.llm.decontamination import benchmark_leaks, drop_leaking
@@ -161,6 +162,12 @@ def test_repeated_runs_keep_their_first_copy(spark):
     assert found == {1: (rows[0][1], 0), 2: ("own line\nlast", 5), 3: ("own line", 0), 4: (None, 0), 5: ("", 0), 6: ("", 5)}
 
 
+def test_copies_of_several_paragraphs_leave_no_blank_document(spark):
+    text = "\n\n".join(prose(i, 12) for i in range(3)) + "\n\n\n"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n")], "doc_id long, text string")
+    assert {r.doc_id for r in drop_copied_lines(spark, docs, "").collect()} == {1, 3}
+
+
 def test_chat_turns_can_be_read_back(spark):
     # Made up: one text quotes the template's control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant ok"), (1, 1, "assistant", "a<|"), (1, 2, "assistant", None),
