@@ -162,6 +162,13 @@ def test_repeated_runs_keep_their_first_copy(spark):
     assert found == {1: (rows[0][1], 0), 2: ("own line\nlast", 5), 3: ("own line", 0), 4: (None, 0), 5: ("", 0), 6: ("", 5)}
 
 
+def test_runs_go_on_after_empty_lines(spark):
+    verse = "\n\n".join(prose(i, 2) for i in range(8))
+    docs = spark.createDataFrame([(1, verse), (2, f"own\n\n{verse}\n  \nlast")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(docs).collect()}
+    assert found == {1: (verse, 0), 2: ("own\n\n  \nlast", 15)}
+
+
 def test_copies_of_several_paragraphs_leave_no_blank_document(spark):
     text = "\n\n".join(prose(i, 12) for i in range(3)) + "\n\n\n"
     docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n")], "doc_id long, text string")

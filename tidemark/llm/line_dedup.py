@@ -29,10 +29,10 @@ def _at(column: Column | str) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines that occur more than once: doc_id, row, line (index) and name (of the text)."""
-    lines = (docs.select("doc_id", _row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .withColumn("text", F.trim("text")).filter("text <> ''")
-             .select("doc_id", "row", "line", F.xxhash64("text").alias("name")))
+    """Lines that occur more than once: doc_id, row, line (index without empty lines) and name (of the text)."""
+    full = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = (docs.select("doc_id", _row_key().alias("row"), F.posexplode(full).alias("line", "text"))
+             .select("doc_id", "row", "line", F.xxhash64(F.trim("text")).alias("name")))
     often = lines.groupBy("name").count().filter("count > 1").select("name")
     return lines.join(often, "name", "left_semi").distinct().select("doc_id", "row", "line", "name")
 
@@ -83,8 +83,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Delete later copies of line runs with at least ``min_words`` words from ``text``.
 
     Documents are read in the order of doc_id; the first copy of a run stays.
-    Lines are compared without the spaces around them, and empty lines break
-    a run.  Adds ``lines_dropped``.  Every row and all other columns stay; a
+    Lines are compared without the spaces around them.  Empty lines do not
+    count, and those inside a deleted run go with it.  Adds ``lines_dropped``.  Every row and all other columns stay; a
     null text stays null, and rows that repeat both doc_id and text count as
     one place and get the same result.
     """
@@ -99,16 +99,22 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         return F.explode(F.array(value))
 
     def long_enough(run: Column) -> Column:
-        return F.aggregate(F.slice("__lines", run["line"] + 1, run["size"]), F.lit(0),
-                           lambda n, line: n + F.size(F.split(F.trim(line), r"\s+"))) >= min_words
+        return F.aggregate(F.slice("__full", run["line"] + 1, run["size"]), F.lit(0),
+                           lambda n, line: n + F.size(F.split(F.trim(line["text"]), r"\s+"))) >= min_words
+
+    def places(run: Column) -> Column:
+        return F.struct(F.get("__full", run["line"])["at"].alias("first"),
+                        F.get("__full", run["line"] + run["size"] - 1)["at"].alias("last"))
 
     def stays(line: Column, i: Column) -> Column:
-        return ~F.exists("__runs", lambda r: (i >= r["line"]) & (i < r["line"] + r["size"]))
+        return ~F.exists("__runs", lambda r: (i >= r["first"]) & (i <= r["last"]))
     found = F.col("__runs").isNotNull()
     changed = F.coalesce(F.size("__runs"), F.lit(0)) > 0
     return (docs.withColumn("__row", _row_key()).join(runs, "__row", "left")
             .withColumn("__lines", once(F.when(found, F.split("text", "\n"))))
-            .withColumn("__runs", once(F.filter("__runs", long_enough)))
+            .withColumn("__full", once(F.filter(F.transform("__lines", lambda x, i: F.struct(i.alias("at"), x.alias("text"))),
+                                                lambda line: F.trim(line["text"]) != "")))
+            .withColumn("__runs", once(F.transform(F.filter("__runs", long_enough), places)))
             .withColumn("__kept", once(F.when(changed, F.filter("__lines", stays))))
             .withColumn("lines_dropped", F.when(changed, F.size("__lines") - F.size("__kept")).otherwise(0))
             .withColumn("text", F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col("text")))
