@@ -159,13 +159,14 @@ def likely_phrases(docs: DataFrame, least: float, proposed: Bitmap | None = None
     """Every phrase, of those whose longest parts were ``proposed``, that can occur ``least`` times.
 
     Without ``proposed`` all phrases count.  Counts travel in arrays, one per
-    block and range of hashes; there are several ranges for every shuffle
-    partition of the session, so that one of them fits a task.
+    block and range of hashes, with 32 bits of each hash below its range; there
+    are several ranges for every shuffle partition of the session, so that one
+    of them fits a task.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(None if proposed is None else proposed.data)
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], U64)
+    range_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    ranges, unsent = np.arange(1 << range_bits, dtype=U64), U64(32 - range_bits)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Known(None if shared.value is None else Bitmap(shared.value))
@@ -174,19 +175,22 @@ def likely_phrases(docs: DataFrame, least: float, proposed: Bitmap | None = None
                 hashes, count = (np.concatenate([getattr(level, name) for level in levels]) for name in ("hash", "count"))
                 order = np.argsort(hashes)
                 hashes = hashes[order]
-                edges = np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]]).astype(np.int32)
+                edges = np.append(np.searchsorted(hashes, ranges << U64(64 - range_bits)), len(hashes)).astype(np.int32)
+                sent = (hashes >> unsent).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(ranges, dtype=np.int32)), pa.ListArray.from_arrays(edges, hashes.view(np.int64)),
-                     pa.ListArray.from_arrays(edges, count[order])], ["range", "hashes", "counts"])
+                    [pa.array(ranges.astype(np.int32)), pa.ListArray.from_arrays(edges, sent),
+                     pa.ListArray.from_arrays(edges, count[order].astype(np.int32))], ["range", "hashes", "counts"])
 
     def frequent(table: pa.Table) -> pa.Table:
-        hashes, count = (pc.list_flatten(table.column(name)).to_numpy() for name in ("hashes", "counts"))
+        sent, count = (pc.list_flatten(table.column(name)).to_numpy() for name in ("hashes", "counts"))
+        start = U64(table.column("range")[0].as_py()) << U64(64 - range_bits)
+        hashes = start | sent.view(np.uint32).astype(U64) << unsent
         order = np.argsort(hashes)
         hashes = hashes[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-        total = np.add.reduceat(count[order], first) if len(first) else count
-        return pa.table({"hash": hashes[first[total >= least]]})
-    return Bitmap.of(docs.mapInArrow(counted, "range int, hashes array<long>, counts array<long>")
+        total = np.add.reduceat(count[order].astype(np.int64), first) if len(first) else count
+        return pa.table({"hash": hashes[first[total >= least]].view(np.int64)})
+    return Bitmap.of(docs.mapInArrow(counted, "range int, hashes array<int>, counts array<int>")
                      .groupBy("range").applyInArrow(frequent, "hash long"))
 
 
@@ -203,7 +207,7 @@ def _spelled(words: pa.StringArray, levels: list[Level], some: np.ndarray) -> pa
 def spelled_phrases(docs: DataFrame, least: int, now: Bitmap, before: Bitmap, again: bool) -> DataFrame:
     """Exact counts of the phrases that this pass deals with and that occur ``least`` times or more.
 
-    Columns lang, phrase, words, hash, known (in ``now``) and a, the count.  If
+    Columns lang, phrase, words, known (in ``now``), hash (0 if known) and a, the count.  If
     ``again`` is set, a row without a phrase counts all words of a language.
     """
     context = docs.sparkSession.sparkContext
@@ -218,7 +222,8 @@ def spelled_phrases(docs: DataFrame, least: int, now: Bitmap, before: Bitmap, ag
                     some = np.flatnonzero(level.count)
                     yield pa.RecordBatch.from_arrays(
                         [langs.dictionary.take(pa.array(level.lang[some])), _spelled(words, levels[:level.words], some),
-                         pa.array(np.full(len(some), level.words, np.int32)), pa.array(level.hash[some].view(np.int64)),
+                         pa.array(np.full(len(some), level.words, np.int32)),
+                         pa.array(np.where(level.known, 0, level.hash.view(np.int64))[some]),
                          pa.array(level.known[some]), pa.array(level.count[some])],
                         ["lang", "phrase", "words", "hash", "known", "count"])
                 if again:
