@@ -3,25 +3,21 @@
 Every field is first read as text, in the declared column order (header names
 are ignored and the header line is skipped), then cast with
 :func:`conform_types`.  Quoted fields may hold commas, doubled quotes and
-line breaks, which are kept byte for byte.  Each file's record end is found
-from its header, so folders may mix LF and CRLF files; ``line_sep`` fixes
-it for all.  An unquoted empty field is NULL;
-a quoted empty field is the empty string.  Rows with a wrong number of
-fields are returned separately, never dropped silently.
-
-A file with quoted line breaks cannot be split, so each file is one task;
-large exports should arrive as many files.
+line breaks, which are kept byte for byte.  A file of any size is read by many
+tasks (see :mod:`tidemark.sources.records`), and a folder may mix files with LF
+and CR LF.  An unquoted empty field is NULL; a quoted empty field is the empty
+string.  Rows with a wrong number of fields are returned separately, never
+dropped silently.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.operators.constraints import conform_types
+from tidemark.sources.records import csv_records
 from tidemark.specs import TableSpec
 
 # A value that never occurs in the data, so that only unquoted empty fields are NULL.
@@ -29,46 +25,23 @@ NULL_MARKER = "\u0001"
 CORRUPT = "_corrupt_record"
 
 
-def text_schema(spec: TableSpec, columns=None) -> StructType:
-    columns = columns or spec.columns
-    return StructType([StructField(c, StringType(), True) for c in columns]
-                      + [StructField(CORRUPT, StringType(), True)])
-
-
-def read_csv_text(spark: SparkSession, path: str, spec: TableSpec, columns=None,
-                  line_sep: str | None = None, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path, columns) -> DataFrame:
     """All fields as text plus ``_corrupt_record`` for rows with a wrong field count."""
-    reader = spark.read.schema(text_schema(spec, columns)).options(
-        header=True, multiLine=multiline, quote='"', escape='"', encoding="UTF-8", nullValue=NULL_MARKER,
-        mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, enforceSchema=True)
-    groups = {line_sep: path} if line_sep else record_ends(spark, path)
-    parts = [reader.option("lineSep", end).csv(files) for end, files in groups.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def record_ends(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path`` by the line end of their header."""
-    groups: dict[str, list[str]] = {}
-    for file in sorted(spark.read.text(path).inputFiles()):
-        header = spark.read.option("lineSep", "\n").text(file).head(1)
-        end = "\r\n" if header and header[0][0].endswith("\r") else "\n"
-        groups.setdefault(end, []).append(file)
-    return groups or {"\n": [path]}
+    schema = StructType([StructField(c, StringType()) for c in [*columns, CORRUPT]])
+    fields = F.from_csv("value", schema.toDDL(), {
+        "multiLine": "true", "quote": '"', "escape": '"', "nullValue": NULL_MARKER, "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT})
+    return csv_records(spark, path).select(fields.alias("fields")).select("fields.*")
 
 
-def load_csv(spark: SparkSession, path: str, spec: TableSpec, columns=None,
-             line_sep: str | None = None, multiline: bool = True
-             ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Load a CSV export against ``spec``.
+def load_csv(spark: SparkSession, path, spec: TableSpec, columns=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load a CSV export (a file, a folder or a list of either) against ``spec``.
 
     Returns (typed rows, rows with a wrong field count as raw text, type and
     length violations of the well-formed rows).
     """
     columns = list(columns or spec.columns)
-    text = read_csv_text(spark, path, spec, columns, line_sep, multiline)
-    # A corrupt-record column is only filled when it is part of the projection,
-    # so the split is made on a persisted frame that still carries it.
-    text = text.persist()
+    text = read_csv_text(spark, path, columns)
     bad = text.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     good = text.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     sub_spec = TableSpec(name=spec.name, schema=StructType([spec.schema[c] for c in columns]),
