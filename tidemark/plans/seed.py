@@ -21,7 +21,7 @@ class CountMismatch(RuntimeError):
 
 def full_refresh(spark: SparkSession, frames: dict[str, DataFrame], specs: dict[str, TableSpec],
                  target: str, before_commit: Callable[[str], None] | None = None,
-                 validate: bool = True) -> tuple[DataFrame, str | None]:
+                 validate: bool = True, found_before: DataFrame | None = None) -> tuple[DataFrame, str | None]:
     """Validate a set of related tables and publish them together when nothing is violated.
 
     Every table is checked (types are those of the declared schemas, then
@@ -29,12 +29,17 @@ def full_refresh(spark: SparkSession, frames: dict[str, DataFrame], specs: dict[
     references) before anything is decided.  With no violation all tables are
     written to a new version and committed with one marker; otherwise nothing
     is published and the previous version stays current.  ``validate=False``
-    publishes without checking (a plain all-or-nothing refresh).  Returns the
+    publishes without checking (a plain all-or-nothing refresh).  Violations
+    ``found_before``, on reading, count like those found here.  Returns the
     violations (table_name, rule, violating_rows) and the published version.
     """
     if validate:
-        found = violation_counts(frames, specs).cache()
-        if found.limit(1).count():
+        found = violation_counts(frames, specs)
+        if found_before is not None:
+            found = found.unionByName(found_before)
+        # One row per broken rule: kept as plain rows, so that no frame stays cached.
+        found = spark.createDataFrame(found.collect(), "table_name string, rule string, violating_rows bigint")
+        if not found.isEmpty():
             return found, None
     else:
         found = spark.createDataFrame([], "table_name string, rule string, violating_rows bigint")
