@@ -19,7 +19,7 @@ from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.lm_scoring import score_likelihood
 from tidemark.llm.nearest import nearest_vectors
 from tidemark.llm.ngram_join import similar_documents
-from tidemark.llm.pseudonyms import pseudonymize
+from tidemark.llm.pseudonyms import permute, pseudonymize
 from tidemark.llm.secrets import find_secrets
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -240,3 +240,18 @@ def test_cards_beside_other_numbers_and_month_first_dates_are_replaced(spark):
     for old, new in zip(texts, found[:-2], strict=True):
         assert not any(value in new for value in private) and re.sub("[0-9]+", "", old) == re.sub("[0-9]+", "", new)
     assert found[-2:] == ["31/31/1984", "1 2 3 4 5 6 7 8 9 10 11 12 13"]
+
+
+def test_very_long_repeated_parts_do_not_end_the_job(spark):
+    # Made up: each text repeats the part of a pattern that can go on for ever.
+    texts = ["a@" + "b." * 60_000 + "c", "a." * 60_000 + "b@c.de", "1 " * 60_000, "1." * 60_000, "12-" * 40_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.size, r.n_pseudonyms) for r in
+             pseudonymize(docs, "key").selectExpr("doc_id", "length(text) as size", "n_pseudonyms").collect()}
+    assert len(found) == 5 and found[0][1] == found[1][1] == 1 and found[3] == (120_000, 0)
+
+
+@pytest.mark.parametrize("high, low", [(1, 1), (7, 3), (10, 100), (292, 250)])
+def test_pseudonyms_are_one_to_one(spark, high, low):
+    numbers = spark.range(high * low).select(permute(F.col("id"), F.lit(high), F.lit(low), "key", "kind").alias("p"))
+    assert sorted(r.p for r in numbers.collect()) == list(range(high * low))
