@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from tidemark.sources.catalog import Catalog
-from tidemark.sources.jdbc import range_predicates, read_database
+from tidemark.sources.jdbc import range_predicates, read_database, split_table
 
 T = dt.datetime
 
@@ -50,6 +50,20 @@ def test_database_read_is_parallel_and_pushes_the_cursor(spark):
     assert "GreaterThanOrEqual(updated_at," in plan
 
 
+def test_the_database_finds_the_bounds_of_a_parallel_read(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = [(f"it's {i:03}", T(2024, 1, 1 + i % 20)) for i in range(200)] + [("hot", T(2024, 1, 9))] * 90
+    df = spark.createDataFrame(rows, "name string, updated_at timestamp_ntz")
+    df.write.option("createTableColumnTypes", "name VARCHAR(20)").jdbc(url, "items", mode="overwrite")
+    split = split_table(spark, url, "items", "name", part_rows=60)
+    read = read_database(spark, url, ["items"], {"items": split})["items"]
+    assert read.rdd.getNumPartitions() >= 5
+    assert read.exceptAll(df).count() == 0 and df.exceptAll(read).count() == 0
+    since = ("updated_at", T(2024, 1, 20))
+    assert split_table(spark, url, "items", "name", 60, since) == {}
+    assert len(split_table(spark, url, "items", "name", 2, since)["predicates"]) > 3
+
+
 def test_catalog_publishes_all_or_nothing(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path / "cat"))
     a = spark.createDataFrame([(1,)], "x int")

@@ -1,6 +1,7 @@
 """Incremental sync: watermarks, boundary rows, reruns and failures."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,47 @@ def test_failed_table_commits_nothing(spark, tmp_path):
     assert store.read("good").count() == 1
 
 
+def test_a_sync_opens_one_marker_and_reads_only_loads_at_the_watermark(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "history")
+    rows = []
+    for day in range(1, 6):
+        rows.append((str(day), "x", T(2024, 3, min(day, 4))))
+        sync_tables(spark, {"a": spark.createDataFrame(rows, SCHEMA)}, root, f"day {day}=a", T(2024, 3, day))
+    store = HistoryStore(spark, root)
+    assert store.reached() == {"a": {"watermark": "2024-03-04 00:00:00.000000", "loads": ["day 4=a", "day 5=a"]}}
+    opened, read, open_marker, read_loads = [], [], HistoryStore._open, HistoryStore.read_loads
+    monkeypatch.setattr(HistoryStore, "_open", lambda self, name: opened.append(name) or open_marker(self, name))
+    monkeypatch.setattr(HistoryStore, "read_loads", lambda *a: read.append(read_loads(*a)) or read[-1])
+    source = spark.createDataFrame(rows, SCHEMA)
+    assert report(sync_tables(spark, {"a": source}, root, "day 6", T(2024, 3, 6))) == {"a": (0, T(2024, 3, 4))}
+    assert len(set(opened)) == 1 and {r.k for r in read[0].collect()} == {"4", "5"}
+    assert store.read("a").count() == 5
+
+
+def test_markers_without_totals_are_understood(spark, tmp_path):
+    root = str(tmp_path / "history")
+    source = spark.createDataFrame([("1", "x", T(2024, 3, 1))], SCHEMA)
+    sync_tables(spark, {"a": source}, root, "r1", T(2024, 3, 2))
+    marker = next((tmp_path / "history" / "_loads").glob("[0-9]*.json"))
+    old = {k: v for k, v in json.loads(marker.read_text()).items() if k != "reached"}
+    other = tmp_path / "old" / "_loads"
+    other.mkdir(parents=True)
+    (other / marker.name).write_text(json.dumps(old))
+    assert HistoryStore(spark, str(tmp_path / "old")).reached() == HistoryStore(spark, root).reached()
+
+
+@pytest.mark.parametrize("loaded_before", [False, True])
+def test_a_row_without_a_cursor_value_stops_the_sync(spark, tmp_path, loaded_before):
+    root = str(tmp_path / "history")
+    dated = spark.createDataFrame([("1", "x", T(2024, 3, 1))], SCHEMA)
+    if loaded_before:
+        sync_tables(spark, {"a": dated}, root, "r1", T(2024, 3, 2))
+    source = dated.unionByName(spark.createDataFrame([("2", "y", None)], SCHEMA))
+    with pytest.raises(RuntimeError):
+        sync_tables(spark, {"a": source}, root, "r2", T(2024, 3, 3))
+    assert len(HistoryStore(spark, root).commits()) == loaded_before
+
+
 def test_strict_insert_raises_and_lenient_insert_reports(spark):
     table = spark.createDataFrame([("o1", "c1")], "order_id string, customer_id string")
     customers = spark.createDataFrame([("c1",)], "customer_id string")

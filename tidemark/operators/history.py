@@ -58,15 +58,18 @@ def extract_incremental(source: DataFrame, loaded: DataFrame | None, cursor: str
     NULL) already loaded at that value.  A strict ``>`` would lose rows that
     appear later with the watermark's value; a plain ``>=`` would reload them.
     The watermark becomes a literal, so the cursor filter reaches the scan
-    (Parquet row-group statistics, or the database for JDBC sources).
+    (Parquet row-group statistics, or the database for JDBC sources).  A row
+    without a cursor value would never be due, so reading one is an error.
     """
     compare_columns = list(compare_columns or source.columns)
+    missing = F.raise_error(F.lit(f"a row has no value in its change cursor {cursor}"))
+    dated = [F.coalesce(cursor, missing).alias(cursor) if c == cursor else F.col(c) for c in source.columns]
     if watermark is None and loaded is not None:
         watermark = max_cursor(loaded, cursor)
     if watermark is None:
-        return source
+        return source.select(*dated)
     w = ntz_literal(watermark)
-    later = source.filter(F.col(cursor) > w)
+    later = source.filter((F.col(cursor) > w) | F.col(cursor).isNull()).select(*dated)
     boundary = source.filter(F.col(cursor) == w).alias("_s")
     # Copies of one row collapse map-side before the join, so a large group of
     # identical loaded rows cannot pile up on one key of the anti-join.

@@ -76,6 +76,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """Name of the folder that Spark writes for one value of a partition column."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{column}={names.escapePathName(value)}"
+
+
 def data_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
     """Full paths of the data files directly inside ``folder``."""
     return [f"{folder.rstrip('/')}/{n}" for n in list_names(spark, folder) if n.endswith(suffix)]
