@@ -336,3 +336,22 @@ def test_status_longer_than_twenty_characters_is_too_long(spark):
                                  "order_id string, order_status string")
     _, violations = constraints.conform_types(text, spec)
     assert [(r["row_key"], r["problem"]) for r in violations.collect()] == [("o2", "too_long")]
+
+
+def test_each_cursor_value_belongs_to_the_first_load_at_or_after_it(spark):
+    import random
+
+    from tidemark.plans.summaries import loads_of_cursors
+
+    draw = random.Random(5)
+    at = lambda n: dt.datetime(2024, 3, 1) + dt.timedelta(minutes=n)
+    times = sorted(draw.choices(range(900), k=12)) + [900, 900]
+    loads = spark.createDataFrame([(f"l{i}", i, at(t)) for i, t in enumerate(times)],
+                                  "_load_id string, _load_rank int, _load_time timestamp_ntz")
+    values = [draw.randint(0, 1000) for _ in range(400)]
+    rows = [spark.createDataFrame([(at(v),) for v in part] + [(None,)], "updated_at timestamp_ntz")
+            for part in (values[:200], values[200:])]
+    found = loads_of_cursors(rows, loads)
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.updated_at: r._load_rank for r in found.collect() if r.updated_at} == {
+        at(v): next(i for i, t in enumerate(times) if t >= v) for v in values if v <= 900}

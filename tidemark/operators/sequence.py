@@ -88,3 +88,23 @@ def previous_row(df: DataFrame, keys, order_by, columns, prefix: str = "prev_")
                          *[F.when(same_key, F.col(f"_before.c{i}")).alias(f"{prefix}{c}")
                            for i, c in enumerate(columns)],
                          same_key.alias(f"{prefix}exists"))
+
+
+def fill_forward(df: DataFrame, order_by, column: str) -> DataFrame:
+    """Replace NULLs in ``column`` by the last value before them in the order ``order_by``.
+
+    One global sort serves the whole table: a running window fills each range
+    partition, and only its last value is passed on to those after it.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = (df.orderBy(*order_by).checkpoint(eager=True)
+                .withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()))
+    ends = placed.filter(F.col(column).isNotNull()).groupBy("_part").agg(F.max_by(column, "_place").alias("_end"))
+    # One row per partition.
+    parts = placed.select("_part").distinct().join(ends, "_part", "left")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    edges = parts.select("_part", F.last("_end", ignorenulls=True).over(before).alias("_edge"))
+    inside = F.last(column, ignorenulls=True).over(
+        Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0))
+    filled = placed.withColumn(column, inside).join(F.broadcast(edges), "_part")
+    return filled.withColumn(column, F.coalesce(column, "_edge")).select(*df.columns)

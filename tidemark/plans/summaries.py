@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.audit import summarize_loads
 from tidemark.operators.mutations import stamp_updated_at
 from tidemark.operators.profile import ranked_loads, union_all
+from tidemark.operators.sequence import fill_forward
 from tidemark.plans.audits import LOAD_SUMMARY_SQL, OUTLIER_PRICE
 from tidemark.plans.marts import GEOLOCATION_LOAD_TIME
 from tidemark.sources.tables import read_table
@@ -17,28 +18,29 @@ PENDING = "pending"
 COUNTS = ("rows", "new_keys", "changed_keys", "backdated", "backward", "outlier_prices", "missing_scores")
 
 
-def assign_loads(rows: DataFrame, loads: DataFrame, cursor: str = "updated_at") -> DataFrame:
-    """Add the load that took each row: the first one at or after its cursor, or 'pending'.
+def loads_of_cursors(tables, loads: DataFrame, cursor: str = "updated_at") -> DataFrame:
+    """For every cursor value in ``tables``, the load that took it: the first one at or after it.
 
-    Only the distinct cursor values, one per change batch, are compared with the loads.
+    Values and loads are sorted together once, latest first, and each load is
+    carried on to the values before it.  Values after the last load are absent.
     """
-    ends = loads.select("_load_id", "_load_rank", F.col("_load_time").alias("_until"),
-                        F.lag("_load_time").over(Window.orderBy("_load_rank")).alias("_after"))
-    value = F.col(cursor)
-    taken = (rows.select(cursor).distinct()
-             .join(ends, (value <= F.col("_until")) & (F.col("_after").isNull() | (value > F.col("_after"))))
-             .select(cursor, "_load_id", "_load_rank"))
-    return (rows.join(taken, cursor, "left")
-            .withColumn("_load_id", F.coalesce("_load_id", F.lit(PENDING)))
-            .withColumn("_load_rank", F.coalesce("_load_rank", F.lit(2**31 - 1))))
-
-
-def summarize_table(rows: DataFrame, keys, loads: DataFrame, anomalies: dict) -> DataFrame:
+    values = union_all([rows.select(cursor) for rows in tables]).distinct()
+    load = F.struct("_load_rank", "_load_id").alias("_load")
+    points = loads.select(F.col("_load_time").alias(cursor), load).unionByName(values, allowMissingColumns=True)
+    order = [F.desc(cursor), F.desc_nulls_last("_load._load_rank")]
+    marked = points.withColumn("_is_value", F.col("_load").isNull())
+    return (fill_forward(marked, order, "_load").filter(F.col("_is_value") & F.col("_load").isNotNull())
+            .select(cursor, "_load.*"))
+
+
+def summarize_table(rows: DataFrame, keys, taken_by: DataFrame, anomalies: dict, cursor: str = "updated_at") -> DataFrame:
     """Per load: rows, keys seen for the first time, keys seen before, and counted ``anomalies``.
 
-    Without ``keys`` every row is one of its own.
+    ``taken_by`` gives the load of each cursor value; rows without one are
+    pending.  Without ``keys`` every row is one of its own.
     """
-    taken = assign_loads(rows, loads)
+    taken = (rows.join(taken_by, cursor, "left").withColumn("_load_id", F.coalesce("_load_id", F.lit(PENDING)))
+             .withColumn("_load_rank", F.coalesce("_load_rank", F.lit(2**31 - 1))))
     counted = {name: F.count_if(condition).alias(name) for name, condition in anomalies.items()}
     if not keys:
         return (taken.groupBy("_load_id").agg(F.count(F.lit(1)).alias("rows"), *counted.values())
@@ -60,12 +62,11 @@ def change_summary_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                  "order_reviews": {"missing_scores": F.col("review_score").isNull()}}
     parts = {"shop_orders": summarize_loads(history).withColumnsRenamed(
         {"new_orders": "new_keys", "changed_orders": "changed_keys"})}
-    for name, spec in SOURCE_TABLES.items():
-        if name != "shop_orders":
-            rows = read_table(spark, data_dir, name)
-            if not spec.cursor:
-                rows = stamp_updated_at(rows, GEOLOCATION_LOAD_TIME)
-            parts[name] = summarize_table(rows, spec.key, loads, anomalies.get(name, {}))
+    tables = {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES if name != "shop_orders"}
+    tables["geolocation"] = stamp_updated_at(tables["geolocation"], GEOLOCATION_LOAD_TIME)
+    taken_by = loads_of_cursors(tables.values(), loads)
+    for name, rows in tables.items():
+        parts[name] = summarize_table(rows, SOURCE_TABLES[name].key, taken_by, anomalies.get(name, {}))
     return union_all([part.select("_load_id", F.lit(name).alias("table_name"),
                                   *[(F.col(c) if c in part.columns else F.lit(0)).cast("bigint").alias(c)
                                     for c in COUNTS]) for name, part in parts.items()])
