@@ -355,3 +355,17 @@ def test_each_cursor_value_belongs_to_the_first_load_at_or_after_it(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r.updated_at: r._load_rank for r in found.collect() if r.updated_at} == {
         at(v): next(i for i, t in enumerate(times) if t >= v) for v in values if v <= 900}
+
+
+def test_median_price_of_odd_groups(spark):
+    import statistics
+
+    from tidemark.operators.profile import profile_prices
+
+    groups = {"even": [1, 2, 2, 9], "odd": [5, 5, 7], None: [3, None, 4, 0], "one": [8], "none": [None]}
+    df = spark.createDataFrame([(g, p) for g, prices in groups.items() for p in prices], "g string, price int")
+    medians = lambda rows: {r["g"]: r["median_price"] for r in rows}
+    expected = {g: statistics.median(known) if (known := [p for p in prices if p is not None]) else None
+                for g, prices in groups.items()}
+    assert medians(profile_prices(df, by=["g"]).collect()) == expected
+    assert profile_prices(df).first()["median_price"] == 4

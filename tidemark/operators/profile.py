@@ -138,19 +138,30 @@ def profile_prices(df: DataFrame, price: str = "price", by=None) -> DataFrame:
     """Minimum, exact continuous median, maximum and log-normal fit of positive prices.
 
     ``mu`` and ``sigma`` are the mean and population standard deviation of
-    ln(price) over prices above zero.  The exact median keeps, per group, a
-    count per distinct price (merged across partitions), so it grows with the
-    number of distinct prices, not with rows.
+    ln(price) over prices above zero.  The median comes from running counts
+    over the distinct prices of a group, which Spark sorts and spills, so no
+    task holds them all in memory.
     """
     by = list(by or [])
     log_price = F.when(F.col(price) > 0, F.ln(F.col(price).cast("double")))
-    return df.groupBy(*by).agg(
+    profile = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("items"),
+        F.count(price).alias("_priced"),
         F.min(price).alias("min_price"),
-        F.percentile(F.col(price).cast("double"), 0.5).alias("median_price"),
         F.max(price).alias("max_price"),
         F.avg(log_price).alias("mu"),
         F.stddev_pop(log_price).alias("sigma"))
+    groups = {c: f"_by{i}" for i, c in enumerate(by)}
+    upto = Window.partitionBy(*groups.values()).orderBy(price).rowsBetween(Window.unboundedPreceding, 0)
+    running = (df.filter(F.col(price).isNotNull()).groupBy(*[F.col(c).alias(g) for c, g in groups.items()], price)
+               .agg(F.count(F.lit(1)).alias("_n")).withColumn("_upto", F.sum("_n").over(upto)))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(g)) for c, g in groups.items()], F.lit(True))
+    # The one or two prices in the middle: the first ones that reach these ranks.
+    low, high = F.floor((F.col("_priced") + 1) / 2), F.floor(F.col("_priced") / 2) + 1
+    middle = [F.min(F.when(F.col("_upto") >= rank, F.col(price))).cast("double") for rank in (low, high)]
+    kept = [*by, "items", "_priced", "min_price", "max_price", "mu", "sigma"]
+    return (profile.join(running, same, "left").groupBy(*kept).agg(((middle[0] + middle[1]) / 2).alias("median_price"))
+            .select(*by, "items", "min_price", "median_price", "max_price", "mu", "sigma"))
 
 
 def approx_quantiles(df: DataFrame, price: str, by, probabilities, names,
