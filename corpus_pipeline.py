@@ -39,10 +39,21 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = similar_documents(docs, shingle_words=5, similarity_percent=80)
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by id and text, so ids may repeat or be missing (those
+    come last).  Of rows that repeat both, one stays.  Rows without words have
+    no near duplicates and all stay.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(keyed.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, similarity_percent=80)
+    linked = (groups.filter("n_links > 0").select(F.col("doc_id").alias("__row"), "component_id").distinct()
+              .checkpoint())
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    kept = (keyed.select("__row", "doc_id").join(linked, "__row").groupBy("component_id")
+            .agg(F.min(order).alias("kept")).select("kept.__row"))
+    alone = keyed.join(linked, "__row", "left_anti")
+    return alone.unionByName(keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"])).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
