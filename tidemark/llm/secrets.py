@@ -20,6 +20,8 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9_-]{20,}"
 KINDS = ("assign", "access", "hex", "live")
+# Appending copies an array, so matches are gathered in blocks of this many.
+BLOCK = 256
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
@@ -34,9 +36,21 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
         one = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                        pair["match"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
+
+    def block_step(state: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("out")), step, lambda s: F.struct(
+            s["at"].alias("at"), F.concat(state["out"], F.array(s["out"])).alias("out")))
+
+    def located(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK)),
+                             lambda first: F.slice(pairs, first, BLOCK))
+        none = F.array().cast("array<array<struct<start:int,kind:int,end:int,value:string>>>")
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("out")), block_step,
+                           lambda s: F.flatten(s["out"]))
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda s: s["out"])
+    # As an argument of a function over an array, the pairs are computed once and not per block.
+    spans = F.flatten(F.transform(F.array(pairs), located))
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
@@ -55,12 +69,14 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int
     """Spans of credentials in every row of ``docs`` (doc_id, text and the two named columns).
 
     Returns doc_id, base (spans of the three patterns), live (values that at
-    most ``most_owners`` distinct owners hold) and shared (number of values in
-    the text that more owners hold).  A span is (start, kind, end), in code
+    most ``most_owners`` distinct owners hold), shared (number of values in
+    the text that more owners hold) and reused (number of live values that an
+    owner keeps in several repositories, so a leak reaches further).  A span is (start, kind, end), in code
     points, its kind an index into ``KINDS``.
 
     Null texts count as empty and give no spans.  Rows may repeat a doc_id or
-    lack it; each keeps its own result.  A null owner counts as one owner.
+    lack it; each keeps its own result.  A null owner counts as one owner,
+    a null repository as one repository.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -75,24 +91,24 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int
     values = F.transform("base", lambda s: F.struct(
         (s["end"] - F.length(_inner(s))).alias("start"), F.lit(3).alias("kind"), s["end"].alias("end"),
         _inner(s).alias("value")))
-    candidates = (found.select("row", "repository", "owner", F.explode(F.array_distinct(F.concat(values, "tokens")))
-                               .alias("span"))
+    candidates = (found.select("row", "repository", "owner", F.explode(F.concat(values, "tokens")).alias("span"))
                   .select("row", "repository", "owner", "span.start", "span.end",
                           F.sha2("span.value", 256).alias("value")))
-    holders = (candidates.groupBy("value", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
+    holders = (candidates.select("value", "owner", "repository").distinct()
+               .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
                .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     live = F.col("owners") <= most_owners
     span = F.struct("start", F.lit(KINDS.index("live")).alias("kind"), "end")
     verdicts = (candidates.join(holders, "value").groupBy("row")
-                .agg(F.collect_set(F.when(live, span)).alias("live"), F.count_if(~live).alias("shared"),
-                     F.max("repositories").alias("most_repositories")))
+                .agg(F.collect_set(F.when(live, span)).alias("live"), F.size(F.collect_set(F.when(~live, span))).alias("shared"),
+                     F.size(F.collect_set(F.when(live & (F.col("repositories") > F.col("owners")), span))).alias("reused")))
     none = F.lit([]).cast("array<struct<start:int,kind:int,end:int>>")
     bare = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
                                                   s["end"].alias("end")))
     return (found.select("row", "doc_id", bare.alias("base")).join(verdicts, "row", "left")
             .select("doc_id", "base", F.coalesce("live", none).alias("live"),
                     F.coalesce("shared", F.lit(0)).alias("shared"),
-                    F.coalesce("most_repositories", F.lit(0)).alias("most_repositories")))
+                    F.coalesce("reused", F.lit(0)).alias("reused")))
 
 
 def _inner(span: Column) -> Column:
@@ -107,4 +123,5 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
               for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-                        _listed(F.concat("base", "live")).alias("spans"), F.col("shared").alias("n_shared"))
+                        _listed(F.concat("base", "live")).alias("spans"), F.col("shared").alias("n_shared"),
+                        F.col("reused").alias("n_reused"))
