@@ -6,7 +6,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.mutations import insert_rows
+from tidemark.operators import mutations
+from tidemark.operators.mutations import insert_rows, keys_present
 from tidemark.plans.change_log import apply_pending_batches, change_state
 from tidemark.plans.sync import HistoryStore, sync_tables, sync_unseen
 from tidemark.specs import ORDER_COLUMNS, SHOP_ORDERS
@@ -104,6 +105,16 @@ def test_strict_insert_raises_and_lenient_insert_reports(spark):
         insert_rows(table, batch, ["order_id"], parents, strict=True)
 
 
+@pytest.mark.parametrize("most", [0, 1 << 20])
+def test_key_lookup_shuffles_only_keys_of_the_batch(spark, monkeypatch, most):
+    monkeypatch.setattr(mutations, "BROADCAST_BYTES", most)
+    table = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    batch = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), (None, 3)], "k string, n int")
+    found = keys_present(table, batch, ["k", "n"])
+    assert [tuple(r) for r in found.collect()] == [("a", 1)]
+    assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == (most > 0)
+
+
 def test_scheduled_run_twice_loads_nothing_new(spark, sf001, tmp_path):
     from tidemark.plans.scheduled import scheduled_end_to_end_run
 
