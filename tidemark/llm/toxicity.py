@@ -5,7 +5,9 @@ Where a class has seen little, its discounted mass goes to continuation counts
 of a shorter context that both classes share, so a rare expression moves the
 comparison only as far as the labelled texts support.  The difference of the
 two log-likelihoods, normalised by text length, becomes a score from 0 to 1 by
-a logistic curve fitted on labelled texts that the models have not seen.
+a logistic curve fitted on labelled texts that the models have not seen.  The
+same texts decide, by cross-validation, whether letters that both models find
+about equally likely count too.
 
 Only the text is used.  The models are fitted on a bounded number of labelled
 texts (``most_labelled`` per class); every text is scored whole.
@@ -27,8 +29,9 @@ from tidemark.session import checkpoint_root
 
 ORDER = 6
 DISCOUNT = 0.75
-# Letters whose log probabilities differ by less say nothing about either class.
-LEAST_RATIO = 2.0
+# Choices for the least difference of log probabilities at which a letter counts; at 0 all do.
+LEAST_RATIOS = (0.0, 1.0, 2.0, 3.0, 4.0, 5.0)
+FOLDS = 5
 _AT_START = U64(0x5851F42D4C957F2D)
 _SHORTER = 3
 
@@ -70,11 +73,12 @@ class ToxicityModel:
     contexts: HashTable
     context_ratio: np.ndarray
     weights: np.ndarray
+    least: float
 
-    def features(self, column: pa.Array) -> np.ndarray:
-        """Per text: mean log ratio per letter, and the same total per square root of letters."""
-        out = np.zeros((len(column), 3))
-        out[:, 2] = 1
+    def features(self, column: pa.Array, least: tuple[float, ...]) -> np.ndarray:
+        """Per text and ``least`` ratio: mean log ratio per letter, the total per square root of letters, and 1."""
+        out = np.zeros((len(column), len(least), 3))
+        out[:, :, 2] = 1
         for block in words(column):
             event, context, text = _events(block, ORDER)
             ratio = np.zeros(len(event))
@@ -86,18 +90,19 @@ class ToxicityModel:
             found, at = self.contexts.find(context[unknown])
             ratio[unknown[found]] = self.context_ratio[at]
             texts = len(block.first) - 1
-            total = np.bincount(text, ratio, texts)
             letters = np.maximum(np.bincount(text, minlength=texts), 1)
-            out[block.row:block.row + texts, 0] = total / letters * 100
-            out[block.row:block.row + texts, 1] = total / np.sqrt(letters)
+            for i, x in enumerate(least):
+                total = np.bincount(text, np.where(np.abs(ratio) >= x, ratio, 0), texts)
+                out[block.row:block.row + texts, i, 0] = total / letters * 100
+                out[block.row:block.row + texts, i, 1] = total / np.sqrt(letters)
         return out
 
     def score(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(column) @ self.weights, -30, 30)))
+        return _probability(self.features(column, (self.least,))[:, 0], self.weights)
 
 
-def _ratios(counts: DataFrame) -> ToxicityModel:
-    """Kneser-Ney probabilities of both classes as log ratios; only telling ones reach the driver."""
+def _ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log ratios of the classes' Kneser-Ney probabilities, for counted letters and for others in each context."""
     keys = ["event", "context", "short_event", "short_context"]
     table = counts.groupBy(*keys).agg(*[F.sum(F.when(F.col("toxic") == c, F.col("seen")).otherwise(0)).alias(f"seen_{c}")
                                         for c in (0, 1)]).checkpoint()
@@ -114,29 +119,50 @@ def _ratios(counts: DataFrame) -> ToxicityModel:
     shared = F.col("into") / F.col("into_any")
     logs = [F.log(F.greatest(F.col(f"seen_{c}") - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"total_{c}"), F.lit(1))
                   + rest(c) * shared) for c in (0, 1)]
-    telling = F.abs("unseen") >= LEAST_RATIO
     known = (table.join(contexts, "context").join(events, "short_event").join(shorter, "short_context")
-             .withColumn("ratio", logs[1] - logs[0]).filter((F.abs("ratio") >= LEAST_RATIO) | telling)
-             .select("event", F.when(F.abs("ratio") >= LEAST_RATIO, F.col("ratio")).otherwise(0.0).alias("ratio"))
-             .toPandas())
-    others = contexts.filter(telling).select("context", "unseen").toPandas()
+             .select("event", (logs[1] - logs[0]).alias("ratio"), "unseen"))
+    return known.checkpoint(), contexts.select("context", "unseen").checkpoint()
+
+
+def _model(known: DataFrame, others: DataFrame, least: float) -> ToxicityModel:
+    """Collect the ratios that count; smaller ones only where they keep a letter from passing for unseen."""
+    telling = F.abs("unseen") >= least
+    known = known.filter((F.abs("ratio") >= least) | telling).select("event", "ratio").toPandas()
+    others = others.filter(telling).toPandas()
     return ToxicityModel(HashTable(known["event"].to_numpy(np.int64).view(U64)), known["ratio"].to_numpy(float),
                          HashTable(others["context"].to_numpy(np.int64).view(U64)), others["unseen"].to_numpy(float),
-                         np.array([0.0, 1.0, 0.0]))
+                         np.array([0.0, 1.0, 0.0]), least)
+
+
+def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+
+
+def _balance(y: np.ndarray) -> np.ndarray:
+    """Weights that give both classes the same total."""
+    return np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, both classes weighted alike, with a light ridge."""
-    share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
+    share = _balance(y)
     weights = np.zeros(x.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        p = _probability(x, weights)
         slope = x.T @ (share * (y - p)) - 0.1 * weights
         curve = (x * (share * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(x.shape[1])
         weights = weights + np.linalg.solve(curve, slope)
     return weights
 
 
+def _unseen_loss(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> float:
+    """Log loss of every fold under the curve fitted on the others, both classes weighted alike."""
+    p = np.zeros(len(y))
+    for k in range(FOLDS):
+        p[fold == k] = _probability(x[fold == k], _fit_curve(x[fold != k], y[fold != k]))
+    return float(-(_balance(y) * np.log(np.where(y == 1, p, 1 - p))).mean())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
                  most_labelled: int = 8_000) -> ToxicityModel | None:
     """Fit on labelled texts of ``docs`` (doc_id, text); ``labels`` has doc_id and toxic.
@@ -152,27 +178,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     known = (known.groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("most"))
              .filter("toxic = most").withColumn("draw", F.xxhash64("doc_id", F.lit("draw"))))
     parts = [known.filter(F.col("toxic") == c).orderBy("draw", "doc_id").limit(most_labelled) for c in (0, 1)]
-    chosen = parts[0].unionByName(parts[1]).select("doc_id", "toxic", (F.pmod("draw", F.lit(3)) == 0).alias("curve"))
+    chosen = parts[0].unionByName(parts[1]).select("doc_id", "toxic", (F.pmod("draw", F.lit(3)) == 0).alias("curve"),
+                                                   F.pmod(F.xxhash64("draw"), F.lit(FOLDS)).alias("fold"))
     texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("text", "toxic", "curve"))
+             .select("text", "toxic", "curve", "fold"))
     counts = (texts.filter("not curve").select("text", "toxic")
               .mapInArrow(_count_events, "event long, context long, short_event long, short_context long, "
                                          "toxic long, seen long"))
     if chosen.select("toxic").distinct().count() < 2:
         return None
-    model = _ratios(counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    known, others = _ratios(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(_model(known, others, LEAST_RATIOS[0]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = shared.value.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("toxic")],
-                                             ["mean", "total", "toxic"])
-    curve = (texts.filter("curve").select("text", "toxic").mapInArrow(describe, "mean double, total double, toxic int")
-             .toPandas())
-    if curve["toxic"].nunique() == 2:
-        x = np.column_stack([curve["mean"], curve["total"], np.ones(len(curve))])
-        model.weights = _fit_curve(x, curve["toxic"].to_numpy(float))
+            x = shared.value.features(batch.column("text"), LEAST_RATIOS)
+            yield pa.RecordBatch.from_arrays([pa.array(x.reshape(len(x), -1).tolist(), pa.list_(pa.float64())),
+                                              batch.column("toxic"), batch.column("fold")], ["x", "toxic", "fold"])
+    curve = (texts.filter("curve").select("text", "toxic", "fold")
+             .mapInArrow(describe, "x array<double>, toxic int, fold long").toPandas())
+    if curve["toxic"].nunique() < 2:
+        return _model(known, others, LEAST_RATIOS[0])
+    x = np.array(curve["x"].tolist()).reshape(len(curve), len(LEAST_RATIOS), 3)
+    y, fold = curve["toxic"].to_numpy(float), curve["fold"].to_numpy()
+    best = int(np.argmin([_unseen_loss(x[:, i], y, fold) for i in range(len(LEAST_RATIOS))]))
+    model = _model(known, others, LEAST_RATIOS[best])
+    model.weights = _fit_curve(x[:, best], y)
     return model
 
 
