@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_copied_lines
+from tidemark.llm import lm_scoring
 from tidemark.llm.bpe import Codec, encode_documents, read_vocabulary, round_trip
 from tidemark.llm.chat_format import format_conversations, parse_turns, read_back
 from tidemark.llm.decontamination import benchmark_leaks, drop_leaking
 from tidemark.llm.lattice import vocabulary_lattice
 from tidemark.llm.line_dedup import drop_repeated_lines
-from tidemark.llm.lm_scoring import score_likelihood
+from tidemark.llm.lm_scoring import count_words, fit_lattice, score_likelihood
 from tidemark.llm.nearest import nearest_vectors
 from tidemark.llm.ngram_join import similar_documents
 from tidemark.llm.pseudonyms import permute, pseudonymize
@@ -142,6 +144,46 @@ def test_likelihood_learns_every_kind(spark):
     assert min(r.score for r in found) > -15
 
 
+def test_likelihood_is_a_distribution(spark):
+    """The scores equal a plain version, whose probabilities of all words and the end add up to 1."""
+    rows = [(1, "a b a", "x"), (2, "b c c ab", "y"), (3, "", "y"), (4, "a c zz", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    learn, vocabulary = F.col("doc_id") < 4, [("▁a", -1.0), ("b", -1.5)]
+    found = {r.doc_id: r.score for r in score_likelihood(docs, learn, vocabulary, F.col("kind")).collect()}
+    lattice = fit_lattice(count_words(docs.select("text", F.when(learn, 0).otherwise(-1).cast("long").alias("kind")), 1),
+                          vocabulary_lattice(vocabulary))
+    end = object()
+    learned = {k: Counter(w for _, text, kind in rows[:3] if k in (kind, None) for w in (*text.split(), end))
+               for k in ("x", "y", None)}
+
+    def probability(word, kind):
+        count = learned[kind]
+        if kind is not None:
+            otherwise = probability(word, None)
+        else:
+            otherwise = 0.001 if word is end else 0.999 * np.exp(lattice.score([word.encode()])[0])
+        return max(count[word] - 0.5, 0) / count.total() + 0.5 * len(count) / count.total() * otherwise
+    for i, text, _ in rows:
+        by_kind = [prior * np.prod([probability(w, k) for w in (*text.split(), end)]) for k, prior in (("x", 2 / 5), ("y", 3 / 5))]
+        assert np.isclose(found[i], np.log10(sum(by_kind)))
+    for kind in ("x", "y"):
+        spelled = 0.25 * np.prod([len(learned[k]) / learned[k].total() for k in (kind, None)]) * 0.999
+        counted = [w for w in learned[None] if w is not end]
+        own = sum(probability(w, kind) - spelled * np.exp(lattice.score([w.encode()])[0]) for w in counted)
+        assert np.isclose(own + spelled + probability(end, kind), 1)
+
+
+def test_likelihood_joins_words_that_are_not_frequent(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{j}" for j in range(i)), i % 3) for i in range(1, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind int")
+    scores = []
+    for most in (1 << 18, 10, 0):
+        monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", most)
+        found = score_likelihood(docs, F.col("doc_id") < 20, [("▁w", -1.0)], F.col("kind")).orderBy("doc_id").collect()
+        scores.append([(r.n_known, r.base_score, r.score) for r in found])
+    assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
+
+
 def test_nearest_vectors(spark):
     rows = np.random.default_rng(3).normal(size=(300, 8))
     data = [(i, v.tolist()) for i, v in enumerate(rows)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]

@@ -6,10 +6,11 @@ how often they are expected in those words.  A word's probability sums over
 all its segmentations into pieces; a word that was counted has one more arc,
 the whole word, which takes its discounted relative frequency.
 
-Texts of different kinds, such as languages, share few words.  So each of the
-``MOST_KINDS`` most common kinds of learning text has its own word frequencies,
-and all other kinds together have theirs.  They back off to those of all texts, and a text's probability sums over the kinds: the kind of the scored
-text is not looked at.
+Texts of different kinds, such as languages, share few words.  So a hash of
+the kind deals the learning texts to ``KIND_GROUPS`` groups, each with its own
+word frequencies: how a kind is treated does not depend on how common it is.
+The groups back off to the frequencies of all texts, and a text's probability
+sums over the groups: the kind of the scored text is not looked at.
 
 Words are scored once each, however often they occur.  The most frequent ones,
 at most ``FREQUENT_WORDS``, are sent to all tasks; the others are joined.
@@ -31,7 +32,9 @@ from tidemark.session import checkpoint_root
 
 FREQUENT_WORDS = 1 << 18
 DISCOUNT = 0.5
-MOST_KINDS = 6
+KIND_GROUPS = 64
+# Probability of the end token where nothing was counted; words share the rest.
+END = 1e-3
 BLOCK_BYTES = 1 << 22
 
 
@@ -106,7 +109,7 @@ def _score_words(counts: DataFrame, lattice: Lattice, totals: list[tuple[int, in
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = shared.value.score(batch.column("word").to_pylist())
+            spelled = shared.value.score(batch.column("word").to_pylist()) + np.log1p(-END)
             general = _discounted(np.asarray(batch.column("seen")), *totals[0], spelled)
             seen = batch.column("by_kind").flatten().to_numpy().reshape(batch.num_rows, -1)
             logp = np.column_stack([_discounted(seen[:, k], *totals[k + 1], general) for k in range(len(totals) - 1)])
@@ -147,17 +150,26 @@ def _score_texts(frequent):
 
 
 def _kinds(docs: DataFrame, learn: Column, kind: Column) -> tuple[DataFrame, list[int]]:
-    """Number the most common kinds of learning text; their sizes, with all others, if any, as the last kind."""
-    learned = docs.withColumn("kind", kind.cast("string")).filter(learn)
-    common = [(r["kind"], r["count"]) for r in
-              learned.groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(MOST_KINDS).collect()]
-    number = F.lit(len(common))
-    for i, (name, _) in enumerate(common):
-        number = F.when(kind.cast("string").eqNullSafe(F.lit(name)), i).otherwise(number)
-    rest = learned.count() - sum(n for _, n in common)
+    """Mark every text with the number of its group, -1 if not learned from, and count the groups' texts."""
+    group = F.pmod(F.xxhash64(kind.cast("string")), F.lit(KIND_GROUPS)).cast("int")
+    sizes = {r["kind"]: r["count"] for r in docs.filter(learn).groupBy(group.alias("kind")).count().collect()}
+    used = sorted(sizes)
+    number = F.get(F.array(*[F.lit(used.index(g) if g in sizes else -1) for g in range(KIND_GROUPS)]), group)
     marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                          F.when(F.coalesce(learn, F.lit(False)), number).otherwise(-1).cast("long").alias("kind"))
-    return marked, [n for n in (*(n for _, n in common), rest) if n]
+    return marked, [sizes[g] for g in used]
+
+
+def _frequent(scored: DataFrame) -> DataFrame:
+    """The words seen most often, at most ``FREQUENT_WORDS``, cut where a histogram of the counts says."""
+    level = F.floor(F.log2(F.col("seen") + 1) * 16)
+    held, least = 0, None
+    for row in scored.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > FREQUENT_WORDS:
+            break
+        least = row["level"]
+    return scored.filter(F.lit(False) if least is None else level >= least)
 
 
 def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str, float]],
@@ -185,8 +197,8 @@ def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str,
     totals = [(sums[2 * i] + n, sums[2 * i + 1] + (n > 0)) for i, n in enumerate([ends, *sizes])]
     lattice = fit_lattice(counts, vocabulary_lattice(vocabulary))
     scored = _score_words(counts, lattice, totals).checkpoint()
-    top = (scored.orderBy(F.desc("seen"), "hash").limit(FREQUENT_WORDS)
-           .select("hash", "seen", *[F.get("logp", F.lit(k)).alias(f"logp_{k}") for k in range(kinds)]).toArrow())
+    top = _frequent(scored).select(
+        "hash", "seen", *[F.get("logp", F.lit(k)).alias(f"logp_{k}") for k in range(kinds)]).toArrow()
     columns = [column.to_numpy() for column in top.columns]
     frequent = spark.sparkContext.broadcast((columns[0].view(U64), columns[1], columns[2:]))
     texts = (marked.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -204,7 +216,7 @@ def score_likelihood(docs: DataFrame, learn: Column, vocabulary: list[tuple[str,
 def _combine(texts: DataFrame, totals: list[tuple[int, int]], ends: int, sizes: list[int]) -> DataFrame:
     """Add the end token and sum the probability over the kinds."""
     tokens, words_known = totals[0]
-    general = _discounted(np.array([ends]), tokens, words_known, np.log([1e-3]))
+    general = _discounted(np.array([ends]), tokens, words_known, np.log([END]))
     logp = []
     for k, n in enumerate(sizes):
         end = float(_discounted(np.array([n]), *totals[k + 1], general)[0] / np.log(10))
