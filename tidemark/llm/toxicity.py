@@ -127,10 +127,10 @@ def _ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _model(known: DataFrame, others: DataFrame, least: float) -> ToxicityModel:
     """Collect the ratios that count; smaller ones only where they keep a letter from passing for unseen."""
     telling = F.abs("unseen") >= least
-    known = known.filter((F.abs("ratio") >= least) | telling).select("event", "ratio").toPandas()
-    others = others.filter(telling).toPandas()
-    return ToxicityModel(HashTable(known["event"].to_numpy(np.int64).view(U64)), known["ratio"].to_numpy(float),
-                         HashTable(others["context"].to_numpy(np.int64).view(U64)), others["unseen"].to_numpy(float),
+    known = known.filter((F.abs("ratio") >= least) | telling).select("event", "ratio").toArrow()
+    others = others.filter(telling).toArrow()
+    return ToxicityModel(HashTable(known["event"].to_numpy().view(U64)), known["ratio"].to_numpy(),
+                         HashTable(others["context"].to_numpy().view(U64)), others["unseen"].to_numpy(),
                          np.array([0.0, 1.0, 0.0]), least)
 
 
@@ -193,14 +193,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = shared.value.features(batch.column("text"), LEAST_RATIOS)
-            yield pa.RecordBatch.from_arrays([pa.array(x.reshape(len(x), -1).tolist(), pa.list_(pa.float64())),
+            yield pa.RecordBatch.from_arrays([pa.array(list(x.reshape(len(x), -1)), pa.list_(pa.float64())),
                                               batch.column("toxic"), batch.column("fold")], ["x", "toxic", "fold"])
     curve = (texts.filter("curve").select("text", "toxic", "fold")
-             .mapInArrow(describe, "x array<double>, toxic int, fold long").toPandas())
-    if curve["toxic"].nunique() < 2:
+             .mapInArrow(describe, "x array<double>, toxic int, fold long").toArrow())
+    y, fold = curve["toxic"].to_numpy().astype(float), curve["fold"].to_numpy()
+    if len(np.unique(y)) < 2:
         return _model(known, others, LEAST_RATIOS[0])
-    x = np.array(curve["x"].tolist()).reshape(len(curve), len(LEAST_RATIOS), 3)
-    y, fold = curve["toxic"].to_numpy(float), curve["fold"].to_numpy()
+    x = np.array(curve["x"].to_pylist()).reshape(len(y), len(LEAST_RATIOS), 3)
     best = int(np.argmin([_unseen_loss(x[:, i], y, fold) for i in range(len(LEAST_RATIOS))]))
     model = _model(known, others, LEAST_RATIOS[best])
     model.weights = _fit_curve(x[:, best], y)
