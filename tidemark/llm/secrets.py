@@ -116,12 +116,15 @@ def _inner(span: Column) -> Column:
     return F.when(span["kind"] == 0, _value(span["value"])).otherwise(span["value"])
 
 
+def _count(kind: int) -> Column:
+    """Number of base spans of one kind.  (A lambda's second parameter would be the place in the array.)"""
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of credentials in every document, with those that look live."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = find_secrets(docs, repository="doc_id", owner="source")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-              for k in range(3)]
-    return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(_count, range(3)), F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                         _listed(F.concat("base", "live")).alias("spans"), F.col("shared").alias("n_shared"),
                         F.col("reused").alias("n_reused"))
