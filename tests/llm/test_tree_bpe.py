@@ -3,10 +3,13 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from tidemark.llm.tree_bpe import TreeCodec, decode_tokens, encode_texts, read_ranks
+from tidemark.llm import tree_bpe
+from tidemark.llm.bpe import WORDS
+from tidemark.llm.tree_bpe import TreeCodec, decode_tokens, encode_texts, read_ranks, split_words
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,6 +30,24 @@ def test_encoding_equals_the_tiktoken_library(ranks):
         assert codec.decode(ids) == text.encode()
 
 
+def test_fast_splitting_equals_the_pattern():
+    plane = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    draw = random.Random(3)
+    for text in ["".join(plane), " ".join(plane), "a".join(plane), "7".join(plane), "𝒜".join(plane[::9]), "", "it's 'd 'll'x  \n x"]:
+        assert split_words(text) == WORDS.findall(text)
+    for _ in range(2000):
+        text = "".join(draw.choices([*" '\t\x85\u3000", "'re", "Ⅷ", "²", "é", "漢", "𐍈", "😀", *draw.choices(plane, k=9)], k=30))
+        assert split_words(text) == WORDS.findall(text)
+
+
+def test_forgotten_words_are_encoded_again(ranks, monkeypatch):
+    monkeypatch.setattr(tree_bpe, "REMEMBERED", 2)
+    codec, text = TreeCodec(ranks), "one thrice two onety thrice four one fivefold " * 3
+    whole = [i for word in WORDS.findall(text) for i in codec.merge(word.encode())]
+    assert codec.encode(text) == whole
+    assert len(codec.words) <= 2 and len(codec.words.older) <= 2
+
+
 def test_joining_is_associative(ranks):
     codec, draw = TreeCodec(ranks), random.Random(2)
     for _ in range(300):
@@ -45,3 +66,13 @@ def test_odd_rows_keep_their_columns(spark, ranks):
     assert encode_texts(docs.limit(0), ranks).count() == 0
     missing = spark.createDataFrame([(None,)], "token_ids array<int>")
     assert decode_tokens(missing, ranks).first().decoded == b""
+
+
+def test_columns_of_ids_decode_to_their_bytes(spark, ranks):
+    ids = [ranks[bytes([i])] for i in range(256)]
+    rows = spark.createDataFrame([([i],) for i in ids] + [(ids,)], "token_ids array<bigint>")
+    assert [bytes(r.decoded) for r in decode_tokens(rows, ranks).collect()] == [*(bytes([i]) for i in range(256)), bytes(range(256))]
+    gap = TreeCodec({bytes([i]): 2 * i for i in range(256)})
+    for unknown in (-1, 3, 511):
+        with pytest.raises((ValueError, TypeError, IndexError)):
+            tree_bpe._decoded(gap, pa.array([[unknown]]))
